@@ -1,0 +1,16 @@
+"""Small dated tables given inline, such as an appeal calendar."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.sources.schemas import SCHEMAS
+
+
+def inline_calendar(spark: SparkSession, rows: Iterable[tuple[str | dt.date, int]]) -> DataFrame:
+    """An ``appeals``-shaped table (date, quantity) from literal rows."""
+    parsed = [(d if isinstance(d, dt.date) else dt.date.fromisoformat(d), int(q)) for d, q in rows]
+    return spark.createDataFrame(parsed, SCHEMAS["appeals"])
