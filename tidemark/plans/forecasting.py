@@ -1,0 +1,308 @@
+"""Forecasting jobs: Holt-Winters, least squares and regression with AR
+errors, for the single monthly-starts series and for every channel or
+campaign series at once.
+
+Series are reduced from the fact tables by Spark first (a few hundred months
+per series); each series is then fitted by one Python task, and forecasts,
+residual tests and accuracy scores are Spark aggregations over the results.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.operators import holt_winters as hw
+from tidemark.operators import regression as reg
+from tidemark.operators.series import holdout_split, regularize
+from tidemark.operators.stats import accuracy, ljung_box, ljung_box_lags, mase_scale
+from tidemark.plans import features, lifecycle
+from tidemark.session import run_dir
+from tidemark.sources.tables import Tables, write_table
+
+PERIOD = 12
+FIXED_PARAMETERS = (0.3, 0.05, 0.1)  # alpha, beta, gamma of the fixed-parameter run
+MIN_MONTHS = 24  # shortest series a Holt-Winters model is fitted to
+CAMPAIGN_MIN_MONTHS = 36
+HOLDOUT = 3
+HORIZON = 12
+FORECAST_COLUMNS = ["h", "month", "point", "lo80", "hi80", "lo95", "hi95"]
+
+
+# ----------------------------------------------------------------- inputs
+
+
+def _channel_series(t: Tables) -> DataFrame:
+    return features.channel_series_frame(t).select("source", "month", "t", F.col("new_spon").alias("y"))
+
+
+def _starts_series(t: Tables) -> DataFrame:
+    """feature_table.new_spon as the single series 'new_spon'."""
+    return features.feature_frame(t).select(F.lit("new_spon").alias("series"), "month", F.col("new_spon").alias("y"))
+
+
+def _train_test(series: DataFrame, keys: list[str], holdout: int = HOLDOUT) -> tuple[DataFrame, DataFrame]:
+    split = holdout_split(series, keys, holdout)
+    return split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split")
+
+
+def _with_length(series: DataFrame, keys: list[str], min_length: int) -> DataFrame:
+    n = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_length)
+    cond = F.lit(True)
+    s = series.alias("s")
+    nn = n.alias("n")
+    for k in keys:
+        cond = cond & F.col(f"s.{k}").eqNullSafe(F.col(f"n.{k}"))
+    return s.join(nn, cond, "left_semi")
+
+
+def _scored(train_fit: DataFrame, test: DataFrame, fc: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows (keys, split, month, y, pred): fitted values on training months,
+    forecasts on held-out months (matched by month)."""
+    tr = train_fit.select(*keys, F.lit("train").alias("split"), "month", "y", F.col("fitted").alias("pred"))
+    te_rows = test.alias("te")
+    f = fc.alias("f")
+    cond = F.col("te.month") == F.col("f.month")
+    for k in keys:
+        cond = cond & F.col(f"te.{k}").eqNullSafe(F.col(f"f.{k}"))
+    te = te_rows.join(f, cond, "inner").select(
+        *[F.col(f"te.{k}").alias(k) for k in keys],
+        F.lit("test").alias("split"),
+        F.col("te.month").alias("month"),
+        F.col("te.y").alias("y"),
+        F.col("f.point").alias("pred"),
+    )
+    return tr.unionByName(te)
+
+
+# ------------------------------------------------- fixed-parameter channel run
+
+
+def holt_winters_fixed_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holt-Winters with alpha 0.3, beta 0.05, gamma 0.1 and simple initial
+    states over every channel series of 24+ months: per-month states."""
+    a, b, g = FIXED_PARAMETERS
+    states = hw.fixed_states(_channel_series(Tables(spark, data_dir)), ["source"], a, b, g, PERIOD, min_length=MIN_MONTHS)
+    return states.select("source", "month", "t", F.col("y").cast("bigint").alias("y"), "fitted", "resid", "level", "trend", "season")
+
+
+def _fixed_models(series: DataFrame, keys: list[str], min_length: int) -> DataFrame:
+    return hw.fit_models(series, keys, PERIOD, min_length=min_length, fixed=FIXED_PARAMETERS)
+
+
+def holt_winters_fixed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month forecasts with intervals from the fixed-parameter run."""
+    models = _fixed_models(_channel_series(Tables(spark, data_dir)), ["source"], MIN_MONTHS)
+    fc = hw.forecast(models.filter(F.col("status") == "ok"), ["source"], HORIZON, PERIOD)
+    return fc.select("source", *FORECAST_COLUMNS)
+
+
+def channel_fixed_holt_winters_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out each channel's last three months, run the fixed-parameter
+    recursion on the rest, forecast the three months and score both splits."""
+    keys = ["source"]
+    series = _with_length(_channel_series(Tables(spark, data_dir)), keys, MIN_MONTHS + HOLDOUT)
+    train, test = _train_test(series, keys)
+    models = _fixed_models(train, keys, MIN_MONTHS).filter(F.col("status") == "ok")
+    fc = hw.forecast(models, keys, HOLDOUT, PERIOD)
+    scored = _scored(hw.fitted_rows(models, keys), test, fc, keys)
+    scale = mase_scale(train, keys, "y", lag=PERIOD)
+    return accuracy(scored, keys, scale)
+
+
+def channel_holt_winters_ljung_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ljung-Box test of the fixed-parameter run's residuals per channel."""
+    a, b, g = FIXED_PARAMETERS
+    states = hw.fixed_states(_channel_series(Tables(spark, data_dir)), ["source"], a, b, g, PERIOD, min_length=MIN_MONTHS)
+    return ljung_box(states, ["source"], "resid", model_df=0).select("source", "n", "q", "lags", "df", "p_value")
+
+
+# ------------------------------------------------------- estimated channel fits
+
+
+def channel_holt_winters_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated Holt-Winters per channel (24+ months) and twelve-month
+    forecasts; the model table and the forecasts are written as tables."""
+    out = run_dir(spark, "channel_holt_winters_forecasts")
+    models = hw.fit_models(_channel_series(Tables(spark, data_dir)), ["source"], PERIOD, min_length=MIN_MONTHS)
+    models = write_table(models, f"{out}/models", small=True)
+    fc = hw.forecast(models.filter(F.col("status") == "ok"), ["source"], HORIZON, PERIOD)
+    return write_table(fc.select("source", *FORECAST_COLUMNS), f"{out}/forecasts", small=True)
+
+
+def campaign_series(t: Tables) -> DataFrame:
+    """Starts per non-NULL campaign on a gap-free calendar."""
+    starts = lifecycle.starts_by_campaign(lifecycle.counted_starts(t.subscription_fact, t.paid_status))
+    starts = starts.filter(F.col("campaign_key").isNotNull())
+    reg = regularize(starts, ["campaign_key"], ["new_spon"])
+    return reg.select("campaign_key", "month", F.col("new_spon").alias("y"))
+
+
+def campaign_holt_winters_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated Holt-Winters per campaign with 36+ months of history and
+    twelve-month forecasts; constant series get status 'constant'."""
+    keys = ["campaign_key"]
+    series = _with_length(campaign_series(Tables(spark, data_dir)), keys, CAMPAIGN_MIN_MONTHS)
+    models = hw.fit_models(series, keys, PERIOD, min_length=CAMPAIGN_MIN_MONTHS)
+    out = run_dir(spark, "campaign_holt_winters_forecasts")
+    models = write_table(models, f"{out}/models", small=True)
+    fc = hw.forecast(models, keys, HORIZON, PERIOD)
+    return fc.select("campaign_key", "h", "month", "status", "point", "lo80", "hi80", "lo95", "hi95")
+
+
+# ------------------------------------------------------ the monthly starts fit
+
+
+def _starts_models(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    series = _starts_series(t)
+    train, test = _train_test(series, ["series"])
+    models = hw.fit_models(train, ["series"], PERIOD, min_length=2 * PERIOD)
+    return models, train, test
+
+
+def holt_winters_starts_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated Holt-Winters on monthly starts without the last three months;
+    twelve-month forecasts with 80% and 95% intervals."""
+    models, _, _ = _starts_models(Tables(spark, data_dir))
+    fc = hw.forecast(models.filter(F.col("status") == "ok"), ["series"], HORIZON, PERIOD)
+    return fc.select("month", "h", "point", "lo80", "hi80", "lo95", "hi95")
+
+
+def holt_winters_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters, initial states, SSE, variance and information criteria of
+    the monthly-starts fit."""
+    models, _, _ = _starts_models(Tables(spark, data_dir))
+    return models.select("n", "alpha", "beta", "gamma", "l0", "b0", "s0", "sse", "sigma2", "aic", "aicc", "bic")
+
+
+def holt_winters_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ljung-Box test on the training residuals of the monthly-starts fit."""
+    models, _, _ = _starts_models(Tables(spark, data_dir))
+    resid = hw.fitted_rows(models, ["series"]).withColumn("resid", F.col("y") - F.col("fitted"))
+    lb = ljung_box(resid, ["series"], "resid", model_df=0, lags=ljung_box_lags(0, PERIOD))
+    return lb.select("q", "lags", "df", "p_value")
+
+
+def holt_winters_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the monthly-starts fit on training and held-out months."""
+    models, train, test = _starts_models(Tables(spark, data_dir))
+    keys = ["series"]
+    fc = hw.forecast(models.filter(F.col("status") == "ok"), keys, HORIZON, PERIOD)
+    scored = _scored(hw.fitted_rows(models, keys), test, fc, keys)
+    scale = mase_scale(train, keys, "y", lag=PERIOD)
+    return accuracy(scored, keys, scale).select("split", "me", "rmse", "mae", "mpe", "mape", "mase", "acf1", "theil_u")
+
+
+
+# ------------------------------------------------- regressions on covariates
+
+REGRESSORS = ["wc_appeal", "market_index", "employment", "concerts"]  # names in the regressor matrix
+AR_REGRESSORS = ["wc_appeal", "lag1_market_index", "lag1_employment", "concert_reach"]  # feature-table names
+AR_ORDER = 5
+TRAIN_WINDOW = ("2015-10-01", "2019-05-01")
+TEST_WINDOW = ("2019-06-01", "2019-10-01")
+CHANNEL_AR_MIN_ROWS = 20
+
+
+def _split_by_window(df: DataFrame) -> DataFrame:
+    m = F.col("month")
+    train = m.between(F.to_date(F.lit(TRAIN_WINDOW[0])), F.to_date(F.lit(TRAIN_WINDOW[1])))
+    test = m.between(F.to_date(F.lit(TEST_WINDOW[0])), F.to_date(F.lit(TEST_WINDOW[1])))
+    return df.withColumn("split", F.when(train, F.lit("train")).when(test, F.lit("test"))).filter(F.col("split").isNotNull())
+
+
+def _ls_models(t: Tables) -> DataFrame:
+    matrix = features.regressor_matrix_of(features.feature_frame(t)).withColumn("series", F.lit("new_spon"))
+    return reg.fit_regressions(matrix, ["series"], "y", REGRESSORS, ar_order=0)
+
+
+def _ar_models(t: Tables) -> DataFrame:
+    rows = _split_by_window(features.feature_frame(t)).withColumn("series", F.lit("new_spon"))
+    return reg.fit_regressions(rows, ["series"], "new_spon", AR_REGRESSORS, ar_order=AR_ORDER)
+
+
+def starts_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares regression of monthly starts on the four covariates."""
+    return reg.estimates(_ls_models(Tables(spark, data_dir)), ["series"]).select("term", "estimate")
+
+
+def starts_least_squares_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the five test months from observed covariates."""
+    fc = reg.forecast_rows(_ls_models(Tables(spark, data_dir)), ["series"])
+    return fc.select("month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")
+
+
+def least_squares_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ljung-Box test on the least-squares training residuals."""
+    resid = reg.residual_rows(_ls_models(Tables(spark, data_dir)), ["series"])
+    return ljung_box(resid, ["series"], "resid", model_df=0).select("q", "lags", "df", "p_value")
+
+
+def least_squares_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test accuracy of the least-squares starts regression."""
+    keys = ["series"]
+    models = _ls_models(Tables(spark, data_dir))
+    train = reg.residual_rows(models, keys)
+    fc = reg.forecast_rows(models, keys)
+    scored = train.select(*keys, F.lit("train").alias("split"), "month", "y", F.col("fitted").alias("pred")).unionByName(
+        fc.select(*keys, F.lit("test").alias("split"), "month", F.col("actual").cast("double").alias("y"), F.col("point").alias("pred"))
+    )
+    scale = mase_scale(train, keys, "y", lag=1)
+    return accuracy(scored, keys, scale).select("split", "me", "rmse", "mae", "mpe", "mape", "mase", "acf1", "theil_u")
+
+
+def arima_ar5_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly starts on four covariates with AR(5) errors, exact maximum
+    likelihood over 2015-10 to 2019-05."""
+    return reg.estimates(_ar_models(Tables(spark, data_dir)), ["series"]).select("term", "estimate")
+
+
+def arima_ar5_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ljung-Box test on the AR(5) regression's one-step innovations."""
+    resid = reg.residual_rows(_ar_models(Tables(spark, data_dir)), ["series"])
+    lb = ljung_box(resid, ["series"], "resid", model_df=AR_ORDER, lags=ljung_box_lags(AR_ORDER, PERIOD))
+    return lb.select("q", "lags", "df", "p_value")
+
+
+def arima_ar5_test_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR(5) regression forecasts for 2019-06 to 2019-10 from the months'
+    observed covariates (an ex-post test), with intervals and actuals."""
+    fc = reg.forecast_rows(_ar_models(Tables(spark, data_dir)), ["series"])
+    return fc.select("month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")
+
+
+def _channel_regression_rows(t: Tables) -> DataFrame:
+    """Channel starts for the training months present in each series, with
+    the starts regression's covariates by month."""
+    series = features.channel_series_frame(t).select("source", "month", "new_spon")
+    matrix = features.regressor_matrix_of(features.feature_frame(t)).filter(F.col("split") == "train")
+    return series.join(matrix.drop("y"), "month", "inner")
+
+
+def channel_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, least squares of monthly starts on the four covariates
+    over the training window."""
+    models = reg.fit_regressions(_channel_regression_rows(Tables(spark, data_dir)), ["source"], "new_spon", REGRESSORS, 0)
+    est = reg.estimates(models, ["source"], with_loglik=False)
+    return est.select("source", "term", F.col("n").cast("bigint").alias("n"), "estimate")
+
+
+def channel_ar5_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the four-covariate regression with AR(5) errors by exact
+    maximum likelihood, fitted in parallel over channels."""
+    rows = _channel_regression_rows(Tables(spark, data_dir)).select(
+        "source",
+        "month",
+        "split",
+        "new_spon",
+        "wc_appeal",
+        F.col("market_index").alias("lag1_market_index"),
+        F.col("employment").alias("lag1_employment"),
+        F.col("concerts").alias("concert_reach"),
+    )
+    models = reg.fit_regressions(rows, ["source"], "new_spon", AR_REGRESSORS, AR_ORDER, min_rows=CHANNEL_AR_MIN_ROWS)
+    ok = reg.estimates(models, ["source"]).select("source", "term", F.lit("ok").alias("status"), "estimate")
+    short = models.filter(F.col("status") != "ok").select(
+        "source", F.lit("status").alias("term"), "status", F.lit(None).cast("double").alias("estimate")
+    )
+    return ok.unionByName(short)
