@@ -35,7 +35,9 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
 def pearson(x: str, y: str) -> Column:
     """Sample Pearson r; NULL for zero variance or fewer than two rows."""
     r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    return F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # Clamp rounding just outside [-1, 1]; least/greatest skip NULLs, so
+    # only clamp values that exist.
+    return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -78,7 +78,9 @@ long AS (
 ),
 pos AS (SELECT * FROM (VALUES {_ORDER_VALUES}) AS t(name, i))
 SELECT a.name AS x, b.name AS y,
-       greatest(least(covar_samp(a.value, b.value) / nullif(stddev_samp(a.value) * stddev_samp(b.value), 0), 1), -1) AS r
+       CASE WHEN stddev_samp(a.value) * stddev_samp(b.value) > 0
+            THEN greatest(least(covar_samp(a.value, b.value) / (stddev_samp(a.value) * stddev_samp(b.value)), 1), -1)
+       END AS r
 FROM long a JOIN long b ON a.month = b.month
 JOIN pos pa ON pa.name = a.name JOIN pos pb ON pb.name = b.name
 WHERE pa.i < pb.i
@@ -193,6 +195,8 @@ WITH {CHANNELS_CTE}, {FEATURE_CTE}, {CHANNEL_SERIES_BODY},
 joined AS (SELECT s.source, s.new_spon, f.* EXCLUDE (new_spon) FROM series s JOIN features f ON f.month = s.month),
 long AS ({_COV_VALUES})
 SELECT source, covariate, CAST(count(*) AS BIGINT) AS n,
-       greatest(least(covar_samp(y, x) / nullif(stddev_samp(y) * stddev_samp(x), 0), 1), -1) AS r
+       CASE WHEN stddev_samp(y) * stddev_samp(x) > 0
+            THEN greatest(least(covar_samp(y, x) / (stddev_samp(y) * stddev_samp(x)), 1), -1)
+       END AS r
 FROM long GROUP BY 1, 2
 """
