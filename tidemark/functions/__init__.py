@@ -7,6 +7,7 @@ from tidemark.functions.dates import (
     quarter_label,
     quarter_start,
 )
+from tidemark.functions.harmonics import harmonic_names, harmonic_terms
 from tidemark.functions.channels import CHANNEL_RULES, LUMPED_CHANNELS, classify_channel, lump_channel
 
 __all__ = [
@@ -15,6 +16,8 @@ __all__ = [
     "month_from_text",
     "quarter_label",
     "quarter_start",
+    "harmonic_names",
+    "harmonic_terms",
     "CHANNEL_RULES",
     "LUMPED_CHANNELS",
     "classify_channel",

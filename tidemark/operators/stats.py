@@ -231,3 +231,71 @@ def accuracy(
         "acf1",
         F.when(agg[split] == F.lit("test"), F.col("_u")).alias("theil_u"),
     )
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that may be NULL (a NULL key is its own series); the
+    result keeps the left side's key columns once. Safe when both sides
+    derive from the same table."""
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
+def residual_histogram(df: DataFrame, keys: Sequence[str], value: str, max_bins: int = 500) -> DataFrame:
+    """Equal-width histogram of ``value`` per series over its range.
+
+    The number of bins follows the Freedman-Diaconis rule,
+    ceil(range / (2 IQR n^(-1/3))), with twice the median absolute deviation
+    in place of a zero IQR, at least 1 and at most ``max_bins``; quantiles
+    interpolate linearly. Every bin from 1 to that number gets a row, empty
+    ones with count 0. Columns: keys..., panel ('histogram'), position (bin
+    number), lo, hi (bin edges) and value (the count).
+    """
+    keys = list(keys)
+    if not keys:
+        one = residual_histogram(df.withColumn("_series", F.lit(0)), ["_series"], value, max_bins)
+        return one.drop("_series")
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    spread = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_lo"),
+        F.max("_v").alias("_hi"),
+        F.percentile("_v", F.lit(0.25)).alias("_q1"),
+        F.percentile("_v", F.lit(0.5)).alias("_med"),
+        F.percentile("_v", F.lit(0.75)).alias("_q3"),
+    )
+    mad = (
+        _join_on_keys(rows, spread.select(*keys, "_med"), keys)
+        .groupBy(*keys)
+        .agg(F.percentile(F.abs(F.col("_v") - F.col("_med")), F.lit(0.5)).alias("_mad"))
+    )
+    sized = _join_on_keys(spread, mad, keys)
+    h = F.when(F.col("_q3") > F.col("_q1"), F.lit(2.0) * (F.col("_q3") - F.col("_q1"))).otherwise(F.lit(2.0) * F.col("_mad"))
+    width = h * F.pow(F.col("_n").cast("double"), F.lit(-1.0 / 3.0))
+    bins = F.when(
+        (width > 0) & (F.col("_hi") > F.col("_lo")),
+        F.least(F.lit(max_bins), F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo")) / width).cast("int"))),
+    ).otherwise(F.lit(1))
+    sized = sized.withColumn("_bins", bins).select(*keys, "_lo", "_hi", "_bins")
+    # width_bucket puts the maximum in bin _bins + 1; it belongs to the last bin.
+    bucket = F.least(F.col("_bins"), F.greatest(F.lit(1), F.width_bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), F.col("_bins")).cast("int")))
+    counts = (
+        _join_on_keys(rows, sized, keys)
+        .select(*keys, F.when(F.col("_hi") > F.col("_lo"), bucket).otherwise(F.lit(1)).alias("position"))
+        .groupBy(*keys, "position")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    grid = sized.select(*keys, "_lo", "_hi", "_bins", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("position"))
+    joined = _join_on_keys(grid, counts, [*keys, "position"], "left")
+    step = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
+    return joined.select(
+        *keys,
+        F.lit("histogram").alias("panel"),
+        F.col("position").cast("int").alias("position"),
+        (F.col("_lo") + (F.col("position") - F.lit(1)) * step).alias("lo"),
+        (F.col("_lo") + F.col("position") * step).alias("hi"),
+        F.coalesce(F.col("_c"), F.lit(0)).cast("double").alias("value"),
+    )

@@ -1,6 +1,7 @@
-"""Forecasting jobs: Holt-Winters, least squares and regression with AR
-errors, for the single monthly-starts series and for every channel or
-campaign series at once.
+"""Forecasting jobs: Holt-Winters, least squares, regression with AR errors
+and with automatically chosen ARIMA errors, for the single monthly-starts
+series and for every channel or campaign series at once; a backtest that
+scores the models on one split, and residual histograms and autocorrelation.
 
 Series are reduced from the fact tables by Spark first (a few hundred months
 per series); each series is then fitted by one Python task, and forecasts,
@@ -9,12 +10,15 @@ residual tests and accuracy scores are Spark aggregations over the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.harmonics import harmonic_names, harmonic_terms
+from tidemark.operators import arima
 from tidemark.operators import holt_winters as hw
 from tidemark.operators import regression as reg
-from tidemark.operators.series import holdout_split, regularize
+from tidemark.operators import stats
+from tidemark.operators.series import holdout_split, month_index, month_sequence, regularize
 from tidemark.operators.stats import accuracy, ljung_box, ljung_box_lags, mase_scale
 from tidemark.plans import features, lifecycle
 from tidemark.session import run_dir
@@ -306,3 +310,236 @@ def channel_ar5_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         "source", F.lit("status").alias("term"), "status", F.lit(None).cast("double").alias("estimate")
     )
     return ok.unionByName(short)
+
+
+# ----------------------------------------------------------- automatic ARIMA
+
+HARMONIC_PAIRS = 1  # sine-cosine pairs of the harmonic model
+HARMONIC_HORIZON = 20  # months forecast by the harmonic model
+CHANNEL_AUTO_MIN_ROWS = 24  # shortest channel training series given an automatic fit
+BACKTEST_SCALE_LAG = PERIOD  # MASE scale: seasonal naive errors of the training months
+AUTO_MODEL = "auto_arima"
+HARMONIC_MODEL = "harmonic_arima"
+
+
+def _starts_window_rows(t: Tables) -> DataFrame:
+    """Monthly starts and the four covariates over the backtest window,
+    split into training and test months."""
+    return features.regressor_matrix_of(features.feature_frame(t)).withColumn("series", F.lit("new_spon"))
+
+
+def _saved(models: DataFrame, job: str) -> DataFrame:
+    """Write a model table (one row per series) once under the shared
+    folder, so the residuals, forecasts and scores read from it do not
+    refit every model."""
+    return write_table(models, f"{run_dir(models.sparkSession, job)}/models", small=True)
+
+
+def _auto_models(rows: DataFrame) -> DataFrame:
+    return _saved(arima.fit_auto_arimas(rows, ["series"], "y", REGRESSORS, period=PERIOD), "arima_auto_regressors")
+
+
+def harmonic_rows(train: DataFrame, keys: list[str], horizon: int, pairs: int = HARMONIC_PAIRS) -> DataFrame:
+    """Training months with position t = 1..n, then ``horizon`` future months
+    (split 'future', NULL y) continuing t, each with the harmonic terms of t.
+
+    ``train`` holds (keys..., month, y), gap-free per series.
+    """
+    w_first = F.min("month").over(Window.partitionBy(*keys))
+    past = train.select(*keys, "month", "y", F.lit("train").alias("split")).withColumn(
+        "t", (month_index("month") - month_index(w_first) + F.lit(1)).cast("int")
+    )
+    ends = past.groupBy(*keys).agg(F.max("month").alias("_last"), F.max("t").alias("_n"))
+    future = ends.select(*keys, "_n", F.inline(month_sequence(F.add_months("_last", 1), horizon))).select(
+        *keys, "month", F.lit(None).cast("double").alias("y"), F.lit("future").alias("split"), (F.col("_n") + F.col("h")).cast("int").alias("t")
+    )
+    both = past.select(*keys, "month", F.col("y").cast("double").alias("y"), "split", "t").unionByName(future)
+    return both.select("*", *harmonic_terms("t", pairs, PERIOD))
+
+
+def _harmonic_models(t: Tables) -> DataFrame:
+    rows = _starts_window_rows(t).filter(F.col("split") == "train").select("series", "month", "y")
+    models = arima.fit_auto_arimas(harmonic_rows(rows, ["series"], HARMONIC_HORIZON), ["series"], "y", harmonic_names(HARMONIC_PAIRS, PERIOD), period=PERIOD)
+    return _saved(models, "arima_auto_harmonic")
+
+
+def _with_actuals(fc: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Replace ``actual`` by the observed test-window value of the month."""
+    return fc.drop("actual").join(actuals.select("month", F.col("y").cast("bigint").alias("actual")), "month", "left")
+
+
+def _auto_estimates(models: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., model, term, estimate): coefficients, then sigma2, loglik,
+    aic, aicc and bic."""
+    ok = models.filter(F.col("status") == "ok")
+    terms = F.concat(F.col("terms"), F.array(*[F.lit(c) for c in ("sigma2", "loglik", "aic", "aicc", "bic")]))
+    vals = F.concat(F.col("estimates"), F.array(*[F.col(c) for c in ("sigma2", "loglik", "aic", "aicc", "bic")]))
+    return ok.select(*keys, "model", "n", F.inline(F.arrays_zip(terms.alias("term"), vals.alias("estimate"))))
+
+
+def arima_auto_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression of monthly starts on appeal flag, lagged indicators and
+    event reach with ARIMA errors whose differencing and orders are chosen by
+    stepwise AICc search, over 2015-10 to 2019-05."""
+    models = _auto_models(_starts_window_rows(Tables(spark, data_dir)))
+    return _auto_estimates(models, ["series"]).select("model", "n", "term", "estimate")
+
+
+def arima_auto_harmonic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatic ARIMA on monthly starts with one yearly sine-cosine pair as
+    the only regressors, trained on 2015-10 to 2019-05; twenty monthly
+    forecasts from 2019-06 with intervals and the observed test-window
+    starts where they exist."""
+    t = Tables(spark, data_dir)
+    models = _harmonic_models(t)
+    fc = reg.forecast_rows(models, ["series"])
+    actuals = _starts_window_rows(t).filter(F.col("split") == "test")
+    out = _with_actuals(fc, actuals).join(models.select("series", "model"), "series")
+    return out.select("model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")
+
+
+def _arima_scored(models: DataFrame, model: str, test_months: DataFrame) -> DataFrame:
+    """(model, split, month, y, pred): one-step fitted training values and
+    forecasts of the test-window months."""
+    train = reg.residual_rows(models, ["series"]).select(
+        F.lit(model).alias("model"), F.lit("train").alias("split"), "month", "y", F.col("fitted").alias("pred")
+    )
+    fc = reg.forecast_rows(models, ["series"]).join(test_months.select("month", F.col("y").alias("_y")), "month", "inner")
+    test = fc.select(F.lit(model).alias("model"), F.lit("test").alias("split"), "month", F.col("_y").cast("double").alias("y"), F.col("point").alias("pred"))
+    return train.unionByName(test)
+
+
+def _scales(train: DataFrame, models: list[str], lag: int) -> DataFrame:
+    one = mase_scale(train.withColumn("series", F.lit("new_spon")), ["series"], "y", lag=lag).select("scale")
+    out = None
+    for m in models:
+        labelled = one.select(F.lit(m).alias("model"), "scale")
+        out = labelled if out is None else out.unionByName(labelled)
+    return out
+
+
+ACCURACY_COLUMNS = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1", "theil_u"]
+
+
+def arima_auto_holdout_accuracy(spark: SparkSession, data_dir: str, scale_lag: int = 1) -> DataFrame:
+    """Training and test accuracy of the automatic ARIMA and the harmonic
+    ARIMA forecasts of monthly starts, scored on 2019-06 to 2019-10.
+
+    MASE is scaled by the training months' lag-``scale_lag`` naive errors."""
+    t = Tables(spark, data_dir)
+    rows = _starts_window_rows(t)
+    test = rows.filter(F.col("split") == "test")
+    scored = _arima_scored(_auto_models(rows), AUTO_MODEL, test).unionByName(_arima_scored(_harmonic_models(t), HARMONIC_MODEL, test))
+    scale = _scales(rows.filter(F.col("split") == "train"), [AUTO_MODEL, HARMONIC_MODEL], scale_lag)
+    return accuracy(scored, ["model"], scale).select("model", "split", *ACCURACY_COLUMNS)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int = BACKTEST_SCALE_LAG) -> DataFrame:
+    """Holt-Winters, automatic ARIMA with covariates and harmonic ARIMA on one
+    split of monthly starts (train 2015-10 to 2019-05, test 2019-06 to
+    2019-10), all scored by month with one MASE scale.
+
+    Columns: model, spec (the fitted model), split, n (months scored) and the
+    accuracy measures.
+    """
+    t = Tables(spark, data_dir)
+    rows = _starts_window_rows(t)
+    train = rows.filter(F.col("split") == "train").select("series", "month", "y")
+    test = rows.filter(F.col("split") == "test")
+    hw_models = _saved(hw.fit_models(train, ["series"], PERIOD, min_length=2 * PERIOD), "forecast_backtest")
+    hw_fc = hw.forecast(hw_models.filter(F.col("status") == "ok"), ["series"], HOLDOUT + 2, PERIOD)
+    hw_scored = _scored(hw.fitted_rows(hw_models, ["series"]), test.select("series", "month", "y"), hw_fc, ["series"]).select(
+        F.lit("holt_winters").alias("model"), "split", "month", F.col("y").cast("double").alias("y"), "pred"
+    )
+    auto = _auto_models(rows)
+    harmonic = _harmonic_models(t)
+    scored = hw_scored.unionByName(_arima_scored(auto, AUTO_MODEL, test)).unionByName(_arima_scored(harmonic, HARMONIC_MODEL, test))
+    names = ["holt_winters", AUTO_MODEL, HARMONIC_MODEL]
+    scores = accuracy(scored, ["model"], _scales(train, names, scale_lag))
+    counts = scored.groupBy("model", "split").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    specs = (
+        hw_models.select(F.lit("holt_winters").alias("model"), F.lit("additive Holt-Winters").alias("spec"))
+        .unionByName(auto.select(F.lit(AUTO_MODEL).alias("model"), F.col("model").alias("spec")))
+        .unionByName(harmonic.select(F.lit(HARMONIC_MODEL).alias("model"), F.col("model").alias("spec")))
+    )
+    return scores.join(counts, ["model", "split"]).join(specs, "model", "left").select("model", "spec", "split", "n", *ACCURACY_COLUMNS)
+
+
+def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, automatic ARIMA with the four covariates, trained on the
+    channel's months in 2015-10 to 2019-05 and forecasting its held-out months
+    up to 2019-10 from their observed covariates; series are fitted in
+    parallel. A channel without a fit gets one row with its status and NULL
+    forecasts."""
+    t = Tables(spark, data_dir)
+    series = features.channel_series_frame(t).select("source", "month", "new_spon")
+    matrix = features.regressor_matrix_of(features.feature_frame(t)).drop("y")
+    rows = series.join(matrix, "month", "inner")
+    models = arima.fit_auto_arimas(rows, ["source"], "new_spon", REGRESSORS, period=PERIOD, min_rows=CHANNEL_AUTO_MIN_ROWS)
+    models = _saved(models, "channel_auto_arima")
+    fc = reg.forecast_rows(models, ["source"])
+    ok = fc.join(models.select("source", "status", "model"), _null_safe_keys(fc, models, ["source"]), "inner").select(
+        fc["source"], "status", "model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual"
+    )
+    failed = models.filter(F.col("status") != "ok").select(
+        "source",
+        "status",
+        "model",
+        *[F.lit(None).cast(ok.schema[c].dataType).alias(c) for c in ("month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")],
+    )
+    return ok.unionByName(failed)
+
+
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+# --------------------------------------------------------- residual diagnostics
+
+
+def _starts_residuals(t: Tables) -> DataFrame:
+    """(model, month, resid): training residuals of every monthly-starts model."""
+    hw_models, _, _ = _starts_models(t)
+    hw_res = hw.fitted_rows(hw_models, ["series"]).select(F.lit("holt_winters").alias("model"), "month", (F.col("y") - F.col("fitted")).alias("resid"))
+    parts = [hw_res]
+    for name, models in (
+        ("least_squares", _ls_models(t)),
+        ("ar5_regression", _ar_models(t)),
+        (AUTO_MODEL, _auto_models(_starts_window_rows(t))),
+        (HARMONIC_MODEL, _harmonic_models(t)),
+    ):
+        parts.append(reg.residual_rows(models, ["series"]).select(F.lit(name).alias("model"), "month", "resid"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every monthly-starts model, a histogram of its training residuals
+    beside their autocorrelation.
+
+    Rows with panel 'histogram' give bin number, bin edges (lo, hi) and the
+    count; bins are equal-width over the residual range, as many as the
+    Freedman-Diaconis rule asks. Rows with panel 'acf' give the lag, the
+    white-noise bounds (lo, hi) and the autocorrelation.
+    """
+    resid = write_table(_starts_residuals(Tables(spark, data_dir)), f"{run_dir(spark, 'residual_histogram')}/residuals", small=True)
+    return residual_panels(resid, ["model"], "resid")
+
+
+def residual_panels(resid: DataFrame, keys: list[str], value: str, order: str = "month") -> DataFrame:
+    """Histogram and autocorrelation rows of a residual table, per series."""
+    return stats.residual_histogram(resid, keys, value).unionByName(
+        stats.autocorrelation(resid, keys, value, order).select(
+            *keys,
+            F.lit("acf").alias("panel"),
+            F.col("lag").alias("position"),
+            (-F.col("bound")).alias("lo"),
+            F.col("bound").alias("hi"),
+            F.col("acf").alias("value"),
+        )
+    )
