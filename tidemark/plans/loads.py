@@ -21,8 +21,9 @@ from tidemark.plans import lifecycle
 from tidemark.plans.features import weighted_events
 from tidemark.session import run_dir
 from tidemark.sources.files import read_csv, write_csv
-from tidemark.sources.schemas import INDICATORS
+from tidemark.sources.schemas import INDICATORS, SCHEMAS
 from tidemark.sources.tables import Tables, write_table
+from tidemark.sources.workbooks import read_workbooks
 
 QUARANTINE_REASON = "reason"
 
@@ -116,6 +117,24 @@ def load_outreach_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(weighted, f"{out}/result", partition_by=["month"], small=True)
 
 
+def ingest_event_workbooks(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Planned events from a folder of spreadsheet workbooks as one typed
+    table.
+
+    Every ``.xlsx`` file under ``workbook_dir`` is parsed by a Spark task
+    (first sheet, header row matched to the event schema by name); each
+    event gets its month, the file it came from and its sheet row. Every row
+    is kept, undated ones with a NULL month and also listed in a quarantine
+    table; the result is written partitioned by month.
+    """
+    events = read_workbooks(spark, workbook_dir, SCHEMAS["outreach_events"])
+    typed = events.withColumn("month", month_floor("event_ts"))
+    out = run_dir(spark, "ingest_event_workbooks")
+    _, bad = split_undated(typed, "event_ts")
+    write_table(bad, f"{out}/quarantine", small=True)
+    return write_table(typed, f"{out}/result", partition_by=["month"])
+
+
 # ------------------------------------------------------------- indicators
 
 
