@@ -50,6 +50,8 @@ SEASONAL_STRENGTH_THRESHOLD = 0.64  # seasonal differencing when strength exceed
 MIN_ROOT_MODULUS = 1.01  # fits with an AR or MA root inside this radius are rejected
 MAX_MODELS = 94  # most models one stepwise search may fit
 PACF_LIMIT = 1.0 - 1e-9  # largest partial autocorrelation magnitude
+NM_ITERATIONS_PER_PARAMETER = 100  # simplex steps per ARMA parameter in one search
+NM_RESTARTS = 2  # restarts from the best point while they still improve it
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ def arma_acvf(phi: np.ndarray, theta: np.ndarray, nlags: int) -> np.ndarray:
     psi = np.zeros(q + 1)
     psi[0] = 1.0
     for j in range(1, q + 1):
-        psi[j] = th[j] + sum(phi[i - 1] * psi[j - i] for i in range(1, min(j, p) + 1))
+        k = min(j, p)
+        psi[j] = th[j] + (float(phi[:k] @ psi[j - 1 :: -1][:k]) if k else 0.0)
     # rhs[k] = sum_{j=k..q} theta_j psi_{j-k}
     rhs = np.array([float(th[k:] @ psi[: q + 1 - k]) for k in range(q + 1)])
     size = max(nlags, p + 1, q + 1)
@@ -126,11 +129,13 @@ def arma_acvf(phi: np.ndarray, theta: np.ndarray, nlags: int) -> np.ndarray:
     if p == 0:
         g[: q + 1] = rhs
         return g[:nlags]
+    # gamma(k) - sum_i phi_i gamma(|k - i|) = rhs(k) for k = 0..p
     A = np.eye(p + 1)
-    for k in range(p + 1):
-        for i in range(1, p + 1):
-            A[k, abs(k - i)] -= phi[i - 1]
-    b = np.array([rhs[k] if k <= q else 0.0 for k in range(p + 1)])
+    rows = np.repeat(np.arange(p + 1), p)
+    lags = np.abs(rows - np.tile(np.arange(1, p + 1), p + 1))
+    np.add.at(A, (rows, lags), -np.tile(phi, p + 1))
+    b = np.zeros(p + 1)
+    b[: min(q, p) + 1] = rhs[: min(q, p) + 1]
     g[: p + 1] = np.linalg.solve(A, b)
     for k in range(p + 1, size):
         g[k] = float(phi @ g[k - 1 :: -1][:p]) + (rhs[k] if k <= q else 0.0)
@@ -243,9 +248,9 @@ def fit_arima(y: np.ndarray, X: np.ndarray, o: Order, m: int, max_iter: int | No
             r = _profile(w, Xw, x, o, m)
             return -r[0] if r is not None and np.isfinite(r[0]) else np.inf
 
-        iters = max_iter or 250 * k
+        iters = max_iter or NM_ITERATIONS_PER_PARAMETER * k + 100
         x, v = _nelder_mead(neg, np.zeros(k), step=0.3, iters=iters, tol=1e-10)
-        for _ in range(4):
+        for _ in range(NM_RESTARTS):
             x2, v2 = _nelder_mead(neg, x, step=0.1, iters=iters, tol=1e-10)
             if v2 >= v - 1e-8:
                 break
