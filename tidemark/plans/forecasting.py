@@ -36,13 +36,38 @@ FORECAST_COLUMNS = ["h", "month", "point", "lo80", "hi80", "lo95", "hi95"]
 # ----------------------------------------------------------------- inputs
 
 
+def _reusing(t: Tables) -> Tables:
+    """Mark ``t`` as the input of a job that fits several models or reads a
+    model table more than once: such a job writes the modelling table and its
+    model tables once under the shared folder and reads them back, instead
+    of re-deriving them from the fact tables for every use."""
+    t.__dict__["_reuse"] = True
+    return t
+
+
+def _model_table(t: Tables) -> DataFrame:
+    """The monthly modelling table (written once when ``t`` is reused)."""
+    if not t.__dict__.get("_reuse"):
+        return features.feature_frame(t)
+    saved = t.__dict__.get("_model_table")
+    if saved is None:
+        saved = write_table(features.feature_frame(t), f"{run_dir(t.spark, 'feature_table')}/table", small=True)
+        t.__dict__["_model_table"] = saved
+    return saved
+
+
+def _kept(t: Tables, models: DataFrame, job: str) -> DataFrame:
+    """``models`` written once when ``t`` is reused, else as it is."""
+    return _saved(models, job) if t.__dict__.get("_reuse") else models
+
+
 def _channel_series(t: Tables) -> DataFrame:
     return features.channel_series_frame(t).select("source", "month", "t", F.col("new_spon").alias("y"))
 
 
 def _starts_series(t: Tables) -> DataFrame:
     """feature_table.new_spon as the single series 'new_spon'."""
-    return features.feature_frame(t).select(F.lit("new_spon").alias("series"), "month", F.col("new_spon").alias("y"))
+    return _model_table(t).select(F.lit("new_spon").alias("series"), "month", F.col("new_spon").alias("y"))
 
 
 def _train_test(series: DataFrame, keys: list[str], holdout: int = HOLDOUT) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +185,7 @@ def campaign_holt_winters_forecasts(spark: SparkSession, data_dir: str) -> DataF
 def _starts_models(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     series = _starts_series(t)
     train, test = _train_test(series, ["series"])
-    models = hw.fit_models(train, ["series"], PERIOD, min_length=2 * PERIOD)
+    models = _kept(t, hw.fit_models(train, ["series"], PERIOD, min_length=2 * PERIOD), "holt_winters_starts")
     return models, train, test
 
 
@@ -189,7 +214,7 @@ def holt_winters_residual_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 def holt_winters_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the monthly-starts fit on training and held-out months."""
-    models, train, test = _starts_models(Tables(spark, data_dir))
+    models, train, test = _starts_models(_reusing(Tables(spark, data_dir)))
     keys = ["series"]
     fc = hw.forecast(models.filter(F.col("status") == "ok"), keys, HORIZON, PERIOD)
     scored = _scored(hw.fitted_rows(models, keys), test, fc, keys)
@@ -216,13 +241,13 @@ def _split_by_window(df: DataFrame) -> DataFrame:
 
 
 def _ls_models(t: Tables) -> DataFrame:
-    matrix = features.regressor_matrix_of(features.feature_frame(t)).withColumn("series", F.lit("new_spon"))
-    return reg.fit_regressions(matrix, ["series"], "y", REGRESSORS, ar_order=0)
+    matrix = features.regressor_matrix_of(_model_table(t)).withColumn("series", F.lit("new_spon"))
+    return _kept(t, reg.fit_regressions(matrix, ["series"], "y", REGRESSORS, ar_order=0), "starts_least_squares")
 
 
 def _ar_models(t: Tables) -> DataFrame:
-    rows = _split_by_window(features.feature_frame(t)).withColumn("series", F.lit("new_spon"))
-    return reg.fit_regressions(rows, ["series"], "new_spon", AR_REGRESSORS, ar_order=AR_ORDER)
+    rows = _split_by_window(_model_table(t)).withColumn("series", F.lit("new_spon"))
+    return _kept(t, reg.fit_regressions(rows, ["series"], "new_spon", AR_REGRESSORS, ar_order=AR_ORDER), "arima_ar5_regressors")
 
 
 def starts_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +270,7 @@ def least_squares_residual_check(spark: SparkSession, data_dir: str) -> DataFram
 def least_squares_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test accuracy of the least-squares starts regression."""
     keys = ["series"]
-    models = _ls_models(Tables(spark, data_dir))
+    models = _ls_models(_reusing(Tables(spark, data_dir)))
     train = reg.residual_rows(models, keys)
     fc = reg.forecast_rows(models, keys)
     scored = train.select(*keys, F.lit("train").alias("split"), "month", "y", F.col("fitted").alias("pred")).unionByName(
@@ -279,7 +304,7 @@ def _channel_regression_rows(t: Tables) -> DataFrame:
     """Channel starts for the training months present in each series, with
     the starts regression's covariates by month."""
     series = features.channel_series_frame(t).select("source", "month", "new_spon")
-    matrix = features.regressor_matrix_of(features.feature_frame(t)).filter(F.col("split") == "train")
+    matrix = features.regressor_matrix_of(_model_table(t)).filter(F.col("split") == "train")
     return series.join(matrix.drop("y"), "month", "inner")
 
 
@@ -325,7 +350,7 @@ HARMONIC_MODEL = "harmonic_arima"
 def _starts_window_rows(t: Tables) -> DataFrame:
     """Monthly starts and the four covariates over the backtest window,
     split into training and test months."""
-    return features.regressor_matrix_of(features.feature_frame(t)).withColumn("series", F.lit("new_spon"))
+    return features.regressor_matrix_of(_model_table(t)).withColumn("series", F.lit("new_spon"))
 
 
 def _saved(models: DataFrame, job: str) -> DataFrame:
@@ -426,7 +451,7 @@ def arima_auto_holdout_accuracy(spark: SparkSession, data_dir: str, scale_lag: i
     ARIMA forecasts of monthly starts, scored on 2019-06 to 2019-10.
 
     MASE is scaled by the training months' lag-``scale_lag`` naive errors."""
-    t = Tables(spark, data_dir)
+    t = _reusing(Tables(spark, data_dir))
     rows = _starts_window_rows(t)
     test = rows.filter(F.col("split") == "test")
     scored = _arima_scored(_auto_models(rows), AUTO_MODEL, test).unionByName(_arima_scored(_harmonic_models(t), HARMONIC_MODEL, test))
@@ -442,7 +467,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int = BACKT
     Columns: model, spec (the fitted model), split, n (months scored) and the
     accuracy measures.
     """
-    t = Tables(spark, data_dir)
+    t = _reusing(Tables(spark, data_dir))
     rows = _starts_window_rows(t)
     train = rows.filter(F.col("split") == "train").select("series", "month", "y")
     test = rows.filter(F.col("split") == "test")
@@ -473,7 +498,7 @@ def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts."""
     t = Tables(spark, data_dir)
     series = features.channel_series_frame(t).select("source", "month", "new_spon")
-    matrix = features.regressor_matrix_of(features.feature_frame(t)).drop("y")
+    matrix = features.regressor_matrix_of(_model_table(t)).drop("y")
     rows = series.join(matrix, "month", "inner")
     models = arima.fit_auto_arimas(rows, ["source"], "new_spon", REGRESSORS, period=PERIOD, min_rows=CHANNEL_AUTO_MIN_ROWS)
     models = _saved(models, "channel_auto_arima")
@@ -527,7 +552,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     Freedman-Diaconis rule asks. Rows with panel 'acf' give the lag, the
     white-noise bounds (lo, hi) and the autocorrelation.
     """
-    resid = write_table(_starts_residuals(Tables(spark, data_dir)), f"{run_dir(spark, 'residual_histogram')}/residuals", small=True)
+    resid = write_table(_starts_residuals(_reusing(Tables(spark, data_dir))), f"{run_dir(spark, 'residual_histogram')}/residuals", small=True)
     return residual_panels(resid, ["model"], "resid")
 
 
