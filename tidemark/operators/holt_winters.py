@@ -115,25 +115,42 @@ def profile_sse(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamm
     e = a - M x0 is affine in the initial state x0, with rows
     M[t] = w D^(t-1) and a[t] = y[t] - w c[t-1], c[t] = D c[t-1] + g y[t].
     """
-    D, g, w = _state_matrices(alpha, beta, gamma, m)
+    _, g, w = _state_matrices(alpha, beta, gamma, m)
     G, p = g.shape
     n = len(y)
+    # D = F - g w' is a shift of the seasons plus a rank-one correction, so
+    # row D and D c take O(p) per series and step instead of O(p^2).
+    ab_g = g[:, :3]
     row = np.broadcast_to(w, (G, p)).copy()
     c = np.zeros((G, p))
     M = np.empty((G, n, p))
     a = np.empty((G, n))
     for t in range(n):
         M[:, t, :] = row
-        a[:, t] = y[t] - c @ w
-        row = np.einsum("gi,gij->gj", row, D)
-        c = np.einsum("gij,gj->gi", D, c) + g * y[t]
+        wc = c[:, 0] + c[:, 1] + c[:, p - 1]
+        a[:, t] = y[t] - wc
+        rg = np.einsum("gi,gi->g", row[:, :3], ab_g)
+        nr = np.empty_like(row)
+        nr[:, 0] = row[:, 0] - rg
+        nr[:, 1] = row[:, 0] + row[:, 1] - rg
+        nr[:, 2 : p - 1] = row[:, 3:p]
+        nr[:, p - 1] = row[:, 2] - rg
+        row = nr
+        nc = np.empty_like(c)
+        nc[:, 0] = c[:, 0] + c[:, 1]
+        nc[:, 1] = c[:, 1]
+        nc[:, 2] = c[:, p - 1]
+        nc[:, 3:] = c[:, 2 : p - 1]
+        nc[:, :3] += ab_g * (y[t] - wc)[:, None]
+        c = nc
     C = _season_basis(m)
     X = M @ C  # (G, n, m+1)
-    XtX = np.einsum("gni,gnj->gij", X, X)
-    Xta = np.einsum("gni,gn->gi", X, a)
+    Xt = np.swapaxes(X, 1, 2)
+    XtX = Xt @ X
+    Xta = (Xt @ a[..., None])[..., 0]
     ridge = 1e-9 * np.trace(XtX, axis1=1, axis2=2)[:, None, None] * np.eye(m + 1)[None]
     z = np.linalg.solve(XtX + ridge, Xta[..., None])[..., 0]
-    resid = a - np.einsum("gni,gi->gn", X, z)
+    resid = a - (X @ z[..., None])[..., 0]
     sse = np.einsum("gn,gn->g", resid, resid)
     x0 = z @ C.T  # (G, p): l0, b0, s(0), s(-1), ..., s(1-m)
     return sse, x0
@@ -146,20 +163,26 @@ def _params(u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return alpha, u[..., 1] * alpha, u[..., 2] * (1 - alpha)
 
 
-def _zoom(objective, u0: np.ndarray, step: float, rounds: int = 12, points: int = 5, shrink: float = 2.5) -> tuple[np.ndarray, float]:
-    """Pattern search: evaluate a small grid around the best point (all at
-    once), move there, shrink the grid, repeat."""
+def _zoom(objective, starts: np.ndarray, step: float, rounds: int = 12, points: int = 5, shrink: float = 2.5) -> tuple[np.ndarray, float]:
+    """Pattern search from each of ``starts`` (k, 3): evaluate a small grid
+    around each current best point (all searches in one batch), move there,
+    shrink the grid, repeat; return the best point of all searches."""
     offsets = np.linspace(-1.0, 1.0, points)
     cube = np.stack(np.meshgrid(offsets, offsets, offsets, indexing="ij"), -1).reshape(-1, 3)
-    best_u, best_v = u0, float(objective(u0[None, :])[0])
+    best_u = np.array(starts, dtype=float)
+    best_v = objective(best_u).astype(float)
+    k = len(best_u)
+    idx = np.arange(k)
     for _ in range(rounds):
-        cand = np.clip(best_u[None, :] + step * cube, _EDGE, 1 - _EDGE)
-        vals = objective(cand)
-        i = int(np.argmin(vals))
-        if vals[i] < best_v:
-            best_u, best_v = cand[i], float(vals[i])
+        cand = np.clip(best_u[:, None, :] + step * cube[None, :, :], _EDGE, 1 - _EDGE)
+        vals = objective(cand.reshape(-1, 3)).reshape(k, -1)
+        i = np.argmin(vals, axis=1)
+        better = vals[idx, i] < best_v
+        best_u[better] = cand[idx, i][better]
+        best_v[better] = vals[idx, i][better]
         step /= shrink
-    return best_u, best_v
+    j = int(np.argmin(best_v))
+    return best_u[j], float(best_v[j])
 
 
 @dataclass
@@ -173,24 +196,26 @@ class Fit:
     sse: float
 
 
+GRID_CHUNK = 2048  # parameter triples evaluated in one batch
+
+
 def fit_additive(y: np.ndarray, m: int, grid: int = 12, polish: int = 3) -> Fit:
     """Least-squares fit of the smoothing parameters and initial states."""
     y = np.asarray(y, dtype=float)
     ticks = (np.arange(grid) + 0.5) / grid
     U = np.stack(np.meshgrid(ticks, ticks, ticks, indexing="ij"), -1).reshape(-1, 3)
     best_sse = np.full(len(U), np.inf)
-    for lo in range(0, len(U), 512):
-        chunk = U[lo : lo + 512]
+    for lo in range(0, len(U), GRID_CHUNK):
+        chunk = U[lo : lo + GRID_CHUNK]
         a, b, g = _params(chunk)
-        best_sse[lo : lo + 512], _ = profile_sse(y, m, a, b, g)
+        best_sse[lo : lo + GRID_CHUNK], _ = profile_sse(y, m, a, b, g)
 
     def objective(u: np.ndarray) -> np.ndarray:
         a, b, g = _params(u)
         sse, _ = profile_sse(y, m, a, b, g)
         return np.where(np.isfinite(sse), sse, np.inf)
 
-    candidates = [_zoom(objective, U[i].copy(), step=1.0 / grid) for i in np.argsort(best_sse)[:polish]]
-    u, _ = min(candidates, key=lambda c: c[1])
+    u, _ = _zoom(objective, U[np.argsort(best_sse)[:polish]], step=1.0 / grid)
     a, b, g = _params(u[None, :])
     sse, x0 = profile_sse(y, m, a, b, g)
     seasons_newest_first = x0[0, 2:]
