@@ -155,3 +155,22 @@ def test_grouped_auto_fits_match_single_fits(spark):
         point, _ = arima.forecast_arima(single, y[:44], z[:44, None], z[44:, None], 12)
         assert np.allclose(m.point, point)
         assert len(m.test_y) == 4
+
+
+def test_short_series_and_constant_covariate(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for t in range(30):
+        month = dt.date(2016 + t // 12, t % 12 + 1, 1)
+        rows.append(("long", month, "train", float(10 + rng.normal()), 1.0, float(rng.normal())))
+    for t in range(5):
+        rows.append(("short", dt.date(2016, t + 1, 1), "train", float(t), float(t), 0.0))
+    rows.append(("short", dt.date(2016, 6, 1), "test", None, 5.0, 0.0))
+    df = spark.createDataFrame(rows, "k string, month date, split string, y double, flat double, z double")
+    models = {r.k: r for r in arima.fit_auto_arimas(df, ["k"], "y", ["flat", "z"]).collect()}
+    assert models["short"].status == "too_short" and models["short"].model is None
+    long = models["long"]
+    assert long.status == "ok"
+    assert "flat" not in long.terms and "z" in long.terms
+    assert len(long.terms) == len(long.estimates)
+    assert long.test_months == [] and long.point == []
