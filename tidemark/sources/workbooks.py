@@ -28,7 +28,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -270,7 +269,3 @@ def read_workbooks(
 
     return files.mapInPandas(parse, out_schema)
 
-
-def file_name(path_col: str = "source_file"):
-    """The last path segment of a file URI column."""
-    return F.regexp_extract(F.col(path_col), r"([^/]+)$", 1)
