@@ -568,3 +568,55 @@ def residual_panels(resid: DataFrame, keys: list[str], value: str, order: str =
             F.col("acf").alias("value"),
         )
     )
+
+
+# ------------------------------------------------------ forecasts beyond the data
+
+
+def future_covariates(t: Tables, first: str = features.FUTURE_FROM, horizon: int = features.FUTURE_HORIZON) -> DataFrame:
+    """Covariates of the starts regression for ``horizon`` months from
+    ``first``: the appeal flag from the appeal calendar; lag-1 market index
+    and employment from the previous month's reported value, or, where that
+    month was not reported, the 2016-2018 typical-year value of its calendar
+    month; and the reach of events already planned for the month (0 without
+    events). Columns: month, h and the four regressors."""
+    months = t.spark.range(1).select(F.inline(month_sequence(F.to_date(F.lit(first)), horizon)))
+    prev = months.select("month", F.col("h").cast("int").alias("h"), F.add_months("month", -1).alias("_prev"))
+    observed = t.economic_indicators.select(F.col("month").alias("_prev"), F.col("market_index").alias("_om"), F.col("employment").alias("_oe"))
+    profile = features.indicator_profile_of(t.economic_indicators).select("mo", F.col("market_index").alias("_pm"), F.col("employment").alias("_pe"))
+    appeals = lifecycle.appeal_months(t.appeals).select("month", F.lit(1).alias("_a"))
+    reach = features.event_reach_of(t.outreach_events, t.event_weights).select("month", "concert_reach")
+    joined = (
+        prev.join(observed, "_prev", "left")
+        .withColumn("mo", F.month("_prev").cast("int"))
+        .join(profile, "mo", "left")
+        .join(appeals, "month", "left")
+        .join(reach, "month", "left")
+    )
+    return joined.select(
+        "month",
+        "h",
+        F.coalesce(F.col("_a"), F.lit(0)).cast("int").alias("wc_appeal"),
+        F.coalesce(F.col("_om"), F.col("_pm")).alias("market_index"),
+        F.coalesce(F.col("_oe"), F.col("_pe")).alias("employment"),
+        F.coalesce(F.col("concert_reach"), F.lit(0.0)).alias("concerts"),
+    )
+
+
+def future_starts_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly starts for the 24 months after the data: automatic ARIMA with
+    the four covariates, fitted on every month of 2015-10 to 2019-10 and fed
+    future covariates from the appeal calendar, the typical-year indicator
+    profile and planned events. Columns: model, month, h, point forecast,
+    80% and 95% intervals and the covariates used."""
+    t = _reusing(Tables(spark, data_dir))
+    past = _starts_window_rows(t).select("series", "month", F.lit("train").alias("split"), F.col("y").cast("double").alias("y"), *REGRESSORS)
+    future = _saved(future_covariates(t), "future_covariates")
+    ahead = future.select(
+        F.lit("new_spon").alias("series"), "month", F.lit("future").alias("split"), F.lit(None).cast("double").alias("y"), *REGRESSORS
+    )
+    models = _saved(arima.fit_auto_arimas(past.unionByName(ahead), ["series"], "y", REGRESSORS, period=PERIOD), "future_starts_forecast")
+    fc = reg.forecast_rows(models, ["series"]).join(models.select("series", "model"), "series")
+    return fc.join(future.drop("h"), "month", "left").select(
+        "model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", *REGRESSORS
+    )
