@@ -253,6 +253,11 @@ def residual_histogram(df: DataFrame, keys: Sequence[str], value: str, max_bins:
     interpolate linearly. Every bin from 1 to that number gets a row, empty
     ones with count 0. Columns: keys..., panel ('histogram'), position (bin
     number), lo, hi (bin edges) and value (the count).
+
+    The quantiles are exact, so one task holds the values of one series
+    while it computes them: meant for per-series residuals and similar
+    tables whose groups are bounded (months of a series), not for detail
+    rows of a hot key.
     """
     keys = list(keys)
     if not keys:
