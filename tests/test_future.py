@@ -70,3 +70,12 @@ def test_future_forecast_follows_the_data(spark, sf0001):
     widths = [r.hi95 - r.lo95 for r in rows]
     assert all(b >= a - 1e-9 for a, b in zip(widths, widths[1:]))
     assert all(r.lo95 <= r.lo80 <= r.point <= r.hi80 <= r.hi95 for r in rows)
+
+
+def test_channel_backtest_one_row_per_channel_model_and_split(spark, sf0001):
+    rows = forecasting.channel_forecast_backtest(spark, sf0001).collect()
+    keys = [(r.source, r.model, r.split) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert {r.model for r in rows} <= set(forecasting.MODEL_NAMES)
+    assert all(r.n <= forecasting.TEST_MONTHS for r in rows if r.split == "test")
+    assert all(r.spec is not None and r.rmse >= 0 for r in rows)

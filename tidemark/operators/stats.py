@@ -233,7 +233,7 @@ def accuracy(
     )
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that may be NULL (a NULL key is its own series); the
     result keeps the left side's key columns once. Safe when both sides
     derive from the same table."""
@@ -273,11 +273,11 @@ def residual_histogram(df: DataFrame, keys: Sequence[str], value: str, max_bins:
         F.percentile("_v", F.lit(0.75)).alias("_q3"),
     )
     mad = (
-        _join_on_keys(rows, spread.select(*keys, "_med"), keys)
+        join_on_keys(rows, spread.select(*keys, "_med"), keys)
         .groupBy(*keys)
         .agg(F.percentile(F.abs(F.col("_v") - F.col("_med")), F.lit(0.5)).alias("_mad"))
     )
-    sized = _join_on_keys(spread, mad, keys)
+    sized = join_on_keys(spread, mad, keys)
     h = F.when(F.col("_q3") > F.col("_q1"), F.lit(2.0) * (F.col("_q3") - F.col("_q1"))).otherwise(F.lit(2.0) * F.col("_mad"))
     width = h * F.pow(F.col("_n").cast("double"), F.lit(-1.0 / 3.0))
     bins = F.when(
@@ -288,13 +288,13 @@ def residual_histogram(df: DataFrame, keys: Sequence[str], value: str, max_bins:
     # width_bucket puts the maximum in bin _bins + 1; it belongs to the last bin.
     bucket = F.least(F.col("_bins"), F.greatest(F.lit(1), F.width_bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), F.col("_bins")).cast("int")))
     counts = (
-        _join_on_keys(rows, sized, keys)
+        join_on_keys(rows, sized, keys)
         .select(*keys, F.when(F.col("_hi") > F.col("_lo"), bucket).otherwise(F.lit(1)).alias("position"))
         .groupBy(*keys, "position")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     grid = sized.select(*keys, "_lo", "_hi", "_bins", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("position"))
-    joined = _join_on_keys(grid, counts, [*keys, "position"], "left")
+    joined = join_on_keys(grid, counts, [*keys, "position"], "left")
     step = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
     return joined.select(
         *keys,

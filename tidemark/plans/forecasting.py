@@ -19,7 +19,7 @@ from tidemark.operators import holt_winters as hw
 from tidemark.operators import regression as reg
 from tidemark.operators import stats
 from tidemark.operators.series import holdout_split, month_index, month_sequence, regularize
-from tidemark.operators.stats import accuracy, ljung_box, ljung_box_lags, mase_scale
+from tidemark.operators.stats import accuracy, join_on_keys, ljung_box, ljung_box_lags, mase_scale
 from tidemark.plans import features, lifecycle
 from tidemark.session import run_dir
 from tidemark.sources.tables import Tables, write_table
@@ -423,22 +423,34 @@ def arima_auto_harmonic(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")
 
 
-def _arima_scored(models: DataFrame, model: str, test_months: DataFrame) -> DataFrame:
-    """(model, split, month, y, pred): one-step fitted training values and
-    forecasts of the test-window months."""
-    train = reg.residual_rows(models, ["series"]).select(
-        F.lit(model).alias("model"), F.lit("train").alias("split"), "month", "y", F.col("fitted").alias("pred")
+def _arima_scored(models: DataFrame, model: str, test_months: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """(keys..., model, split, month, y, pred): one-step fitted training
+    values and forecasts of the test months of each series (``test_months``
+    holds keys, month and the observed y)."""
+    keys = keys or ["series"]
+    train = reg.residual_rows(models, keys).select(
+        *keys, F.lit(model).alias("model"), F.lit("train").alias("split"), "month", "y", F.col("fitted").alias("pred")
+    )
+    fc = reg.forecast_rows(models, keys)
+    actual = test_months.select(*[F.col(k).alias(f"_a_{k}") for k in keys], F.col("month").alias("_a_month"), F.col("y").alias("_y"))
+    cond = fc["month"] == actual["_a_month"]
+    for k in keys:
+        cond = cond & fc[k].eqNullSafe(actual[f"_a_{k}"])
+    test = fc.join(actual, cond, "inner").select(
+        *keys, F.lit(model).alias("model"), F.lit("test").alias("split"), "month", F.col("_y").cast("double").alias("y"), F.col("point").alias("pred")
     )
-    fc = reg.forecast_rows(models, ["series"]).join(test_months.select("month", F.col("y").alias("_y")), "month", "inner")
-    test = fc.select(F.lit(model).alias("model"), F.lit("test").alias("split"), "month", F.col("_y").cast("double").alias("y"), F.col("point").alias("pred"))
     return train.unionByName(test)
 
 
-def _scales(train: DataFrame, models: list[str], lag: int) -> DataFrame:
-    one = mase_scale(train.withColumn("series", F.lit("new_spon")), ["series"], "y", lag=lag).select("scale")
+def _scales(train: DataFrame, models: list[str], lag: int, keys: list[str] | None = None) -> DataFrame:
+    """MASE scale of every series' training months, once per model label."""
+    if keys is None:
+        keys = ["series"]
+        train = train.withColumn("series", F.lit("new_spon"))
+    one = mase_scale(train, keys, "y", lag=lag)
     out = None
     for m in models:
-        labelled = one.select(F.lit(m).alias("model"), "scale")
+        labelled = one.select(*keys, F.lit(m).alias("model"), "scale")
         out = labelled if out is None else out.unionByName(labelled)
     return out
 
@@ -456,7 +468,54 @@ def arima_auto_holdout_accuracy(spark: SparkSession, data_dir: str, scale_lag: i
     test = rows.filter(F.col("split") == "test")
     scored = _arima_scored(_auto_models(rows), AUTO_MODEL, test).unionByName(_arima_scored(_harmonic_models(t), HARMONIC_MODEL, test))
     scale = _scales(rows.filter(F.col("split") == "train"), [AUTO_MODEL, HARMONIC_MODEL], scale_lag)
-    return accuracy(scored, ["model"], scale).select("model", "split", *ACCURACY_COLUMNS)
+    return accuracy(scored, ["series", "model"], scale).select("model", "split", *ACCURACY_COLUMNS)
+
+
+TEST_MONTHS = 5  # months of the test window, 2019-06 to 2019-10
+MODEL_NAMES = ["holt_winters", AUTO_MODEL, HARMONIC_MODEL]
+
+
+def backtest(rows: DataFrame, keys: list[str], scale_lag: int, job: str, min_rows: int = 2 * PERIOD) -> DataFrame:
+    """Fit Holt-Winters, automatic ARIMA with the four covariates and
+    automatic harmonic ARIMA to the 'train' rows of every series and score
+    each on its training months and on its 'test' months, matched by month.
+
+    ``rows`` holds (keys..., month, split, y, covariates...). Each model table
+    is written once under the shared folder. Columns: keys..., model, spec
+    (the fitted model, or why there is none), split, n (months scored) and
+    the accuracy measures; MASE uses the training months' lag-``scale_lag``
+    naive errors for every model of a series.
+    """
+    train = rows.filter(F.col("split") == "train").select(*keys, "month", "y")
+    test = rows.filter(F.col("split") == "test").select(*keys, "month", "y")
+    hw_models = _saved(hw.fit_models(train, keys, PERIOD, min_length=min_rows), f"{job}/holt_winters")
+    hw_fc = hw.forecast(hw_models.filter(F.col("status") == "ok"), keys, TEST_MONTHS, PERIOD)
+    hw_scored = _scored(hw.fitted_rows(hw_models, keys), test, hw_fc, keys).select(
+        *keys, F.lit("holt_winters").alias("model"), "split", "month", F.col("y").cast("double").alias("y"), "pred"
+    )
+    auto = _saved(arima.fit_auto_arimas(rows, keys, "y", REGRESSORS, period=PERIOD, min_rows=min_rows), f"{job}/{AUTO_MODEL}")
+    harmonic_input = harmonic_rows(train, keys, TEST_MONTHS)
+    harmonic = _saved(
+        arima.fit_auto_arimas(harmonic_input, keys, "y", harmonic_names(HARMONIC_PAIRS, PERIOD), period=PERIOD, min_rows=min_rows),
+        f"{job}/{HARMONIC_MODEL}",
+    )
+    scored = (
+        hw_scored.unionByName(_arima_scored(auto, AUTO_MODEL, test, keys))
+        .unionByName(_arima_scored(harmonic, HARMONIC_MODEL, test, keys))
+    )
+    scores = accuracy(scored, [*keys, "model"], _scales(train, MODEL_NAMES, scale_lag, keys))
+    counts = scored.groupBy(*keys, "model", "split").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    specs = (
+        hw_models.select(
+            *keys,
+            F.lit("holt_winters").alias("model"),
+            F.when(F.col("status") == "ok", F.lit("additive Holt-Winters")).otherwise(F.col("status")).alias("spec"),
+        )
+        .unionByName(auto.select(*keys, F.lit(AUTO_MODEL).alias("model"), F.coalesce("model", "status").alias("spec")))
+        .unionByName(harmonic.select(*keys, F.lit(HARMONIC_MODEL).alias("model"), F.coalesce("model", "status").alias("spec")))
+    )
+    out = join_on_keys(join_on_keys(scores, counts, [*keys, "model", "split"]), specs, [*keys, "model"], "left")
+    return out.select(*keys, "model", "spec", "split", "n", *ACCURACY_COLUMNS)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int = BACKTEST_SCALE_LAG) -> DataFrame:
@@ -467,27 +526,22 @@ def forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int = BACKT
     Columns: model, spec (the fitted model), split, n (months scored) and the
     accuracy measures.
     """
+    rows = _starts_window_rows(_reusing(Tables(spark, data_dir))).select("series", "month", "split", "y", *REGRESSORS)
+    out = backtest(rows, ["series"], scale_lag, "forecast_backtest")
+    return out.select("model", "spec", "split", "n", *ACCURACY_COLUMNS)
+
+
+def channel_forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int = BACKTEST_SCALE_LAG) -> DataFrame:
+    """The one-split backtest of Holt-Winters, automatic ARIMA and harmonic
+    ARIMA for every channel's monthly starts (each channel's months in the
+    2015-10 to 2019-10 window), to rank the models per channel. A channel
+    with fewer than 24 training months gets its status as spec and no
+    scores for models that could not be fitted."""
     t = _reusing(Tables(spark, data_dir))
-    rows = _starts_window_rows(t)
-    train = rows.filter(F.col("split") == "train").select("series", "month", "y")
-    test = rows.filter(F.col("split") == "test")
-    hw_models = _saved(hw.fit_models(train, ["series"], PERIOD, min_length=2 * PERIOD), "forecast_backtest")
-    hw_fc = hw.forecast(hw_models.filter(F.col("status") == "ok"), ["series"], HOLDOUT + 2, PERIOD)
-    hw_scored = _scored(hw.fitted_rows(hw_models, ["series"]), test.select("series", "month", "y"), hw_fc, ["series"]).select(
-        F.lit("holt_winters").alias("model"), "split", "month", F.col("y").cast("double").alias("y"), "pred"
-    )
-    auto = _auto_models(rows)
-    harmonic = _harmonic_models(t)
-    scored = hw_scored.unionByName(_arima_scored(auto, AUTO_MODEL, test)).unionByName(_arima_scored(harmonic, HARMONIC_MODEL, test))
-    names = ["holt_winters", AUTO_MODEL, HARMONIC_MODEL]
-    scores = accuracy(scored, ["model"], _scales(train, names, scale_lag))
-    counts = scored.groupBy("model", "split").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    specs = (
-        hw_models.select(F.lit("holt_winters").alias("model"), F.lit("additive Holt-Winters").alias("spec"))
-        .unionByName(auto.select(F.lit(AUTO_MODEL).alias("model"), F.col("model").alias("spec")))
-        .unionByName(harmonic.select(F.lit(HARMONIC_MODEL).alias("model"), F.col("model").alias("spec")))
-    )
-    return scores.join(counts, ["model", "split"]).join(specs, "model", "left").select("model", "spec", "split", "n", *ACCURACY_COLUMNS)
+    series = features.channel_series_frame(t).select("source", "month", F.col("new_spon").cast("double").alias("y"))
+    matrix = features.regressor_matrix_of(_model_table(t)).drop("y")
+    rows = write_table(series.join(matrix, "month", "inner"), f"{run_dir(spark, 'channel_forecast_backtest')}/rows", small=True)
+    return backtest(rows, ["source"], scale_lag, "channel_forecast_backtest", min_rows=CHANNEL_AUTO_MIN_ROWS)
 
 
 def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
