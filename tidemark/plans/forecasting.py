@@ -544,6 +544,27 @@ def channel_forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int
     return backtest(rows, ["source"], scale_lag, "channel_forecast_backtest", min_rows=CHANNEL_AUTO_MIN_ROWS)
 
 
+def auto_arima_forecasts(rows: DataFrame, keys: list[str], y: str, job: str, min_rows: int = CHANNEL_AUTO_MIN_ROWS) -> DataFrame:
+    """Automatic ARIMA with the four covariates for every series of ``rows``
+    (keys..., month, split, y, covariates...): fitted on its 'train' months,
+    forecasting its other months from their covariates. The model table is
+    written once under the shared folder. A series without a fit gets one
+    row with its status and NULL forecasts."""
+    models = arima.fit_auto_arimas(rows, keys, y, REGRESSORS, period=PERIOD, min_rows=min_rows)
+    models = _saved(models, job)
+    fc = reg.forecast_rows(models, keys)
+    ok = join_on_keys(fc, models.select(*keys, "status", "model"), keys).select(
+        *keys, "status", "model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual"
+    )
+    failed = models.filter(F.col("status") != "ok").select(
+        *keys,
+        "status",
+        "model",
+        *[F.lit(None).cast(ok.schema[c].dataType).alias(c) for c in ("month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")],
+    )
+    return ok.unionByName(failed)
+
+
 def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, automatic ARIMA with the four covariates, trained on the
     channel's months in 2015-10 to 2019-05 and forecasting its held-out months
@@ -553,27 +574,20 @@ def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     series = features.channel_series_frame(t).select("source", "month", "new_spon")
     matrix = features.regressor_matrix_of(_model_table(t)).drop("y")
-    rows = series.join(matrix, "month", "inner")
-    models = arima.fit_auto_arimas(rows, ["source"], "new_spon", REGRESSORS, period=PERIOD, min_rows=CHANNEL_AUTO_MIN_ROWS)
-    models = _saved(models, "channel_auto_arima")
-    fc = reg.forecast_rows(models, ["source"])
-    ok = fc.join(models.select("source", "status", "model"), _null_safe_keys(fc, models, ["source"]), "inner").select(
-        fc["source"], "status", "model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual"
-    )
-    failed = models.filter(F.col("status") != "ok").select(
-        "source",
-        "status",
-        "model",
-        *[F.lit(None).cast(ok.schema[c].dataType).alias(c) for c in ("month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")],
-    )
-    return ok.unionByName(failed)
+    return auto_arima_forecasts(series.join(matrix, "month", "inner"), ["source"], "new_spon", "channel_auto_arima")
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+def campaign_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign with at least 24 training months, automatic ARIMA with the
+    four covariates over 2015-10 to 2019-05, forecasting its months up to
+    2019-10: the order search at the scale of many series. Campaigns with
+    fewer training months are left out before any Python work."""
+    t = Tables(spark, data_dir)
+    matrix = features.regressor_matrix_of(_model_table(t)).drop("y")
+    rows = campaign_series(t).join(matrix, "month", "inner")
+    train_len = rows.filter(F.col("split") == "train").groupBy("campaign_key").agg(F.count(F.lit(1)).alias("_n"))
+    enough = train_len.filter(F.col("_n") >= CHANNEL_AUTO_MIN_ROWS).select("campaign_key")
+    return auto_arima_forecasts(rows.join(enough, "campaign_key", "left_semi"), ["campaign_key"], "y", "campaign_auto_arima")
 
 
 # --------------------------------------------------------- residual diagnostics
