@@ -79,3 +79,19 @@ def test_channel_backtest_one_row_per_channel_model_and_split(spark, sf0001):
     assert {r.model for r in rows} <= set(forecasting.MODEL_NAMES)
     assert all(r.n <= forecasting.TEST_MONTHS for r in rows if r.split == "test")
     assert all(r.spec is not None and r.rmse >= 0 for r in rows)
+
+
+def test_target_forecasts_equal_single_series_fits(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators import holt_winters as hw
+    from tidemark.plans import features
+
+    got = {r.h: r for r in forecasting.holt_winters_target_forecasts(spark, sf0001).filter("target = 'new_spon'").collect()}
+    starts = features.feature_frame(Tables(spark, sf0001)).select(F.lit(1).alias("k"), "month", F.col("new_spon").cast("double").alias("y"))
+    single = hw.forecast(hw.fit_models(starts, ["k"], 12, min_length=24), ["k"], 12, 12).collect()
+    assert len(got) == 12 and len(single) == 12
+    for r in single:
+        assert got[r.h].month == r.month
+        assert math.isclose(got[r.h].point, r.point, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(got[r.h].hi95, r.hi95, rel_tol=1e-9, abs_tol=1e-9)

@@ -179,6 +179,21 @@ def campaign_holt_winters_forecasts(spark: SparkSession, data_dir: str) -> DataF
     return fc.select("campaign_key", "h", "month", "status", "point", "lo80", "hi80", "lo95", "hi95")
 
 
+TARGETS = ("new_spon", "discontinues", "net")  # starts, stops and net growth in the modelling table
+
+
+def holt_winters_target_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated Holt-Winters for each of monthly starts, stops and net growth
+    over the modelling years, fitted in parallel as three series, with
+    twelve-month forecasts and 80% and 95% intervals."""
+    table = _model_table(Tables(spark, data_dir))
+    pairs = ", ".join(f"'{c}', cast({c} as double)" for c in TARGETS)
+    series = table.select("month", F.expr(f"stack({len(TARGETS)}, {pairs}) as (target, y)"))
+    models = hw.fit_models(series, ["target"], PERIOD, min_length=MIN_MONTHS)
+    fc = hw.forecast(models, ["target"], HORIZON, PERIOD)
+    return fc.select("target", "status", *FORECAST_COLUMNS)
+
+
 # ------------------------------------------------------ the monthly starts fit
 
 
