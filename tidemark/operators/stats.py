@@ -301,6 +301,7 @@ def residual_histogram(df: DataFrame, keys: Sequence[str], value: str, max_bins:
         F.lit("histogram").alias("panel"),
         F.col("position").cast("int").alias("position"),
         (F.col("_lo") + (F.col("position") - F.lit(1)) * step).alias("lo"),
-        (F.col("_lo") + F.col("position") * step).alias("hi"),
+        # the last edge is the maximum itself, not lo + bins * step rounded
+        F.when(F.col("position") == F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + F.col("position") * step).alias("hi"),
         F.coalesce(F.col("_c"), F.lit(0)).cast("double").alias("value"),
     )
