@@ -52,6 +52,7 @@ MAX_MODELS = 94  # most models one stepwise search may fit
 PACF_LIMIT = 1.0 - 1e-9  # largest partial autocorrelation magnitude
 NM_ITERATIONS_PER_PARAMETER = 100  # simplex steps per ARMA parameter in one search
 NM_RESTARTS = 2  # restarts from the best point while they still improve it
+SERIES_PARTITIONS_PER_CORE = 4  # shuffle partitions per core for the per-series fits
 
 
 @dataclass(frozen=True)
@@ -590,7 +591,9 @@ def fit_auto_arimas(
         return pd.DataFrame([row], columns=names)
 
     source = df.select(*keys, month, split, F.col(y).cast("double").alias(y), *[F.col(c).cast("double").alias(c) for c in cols])
-    parts = df.sparkSession.sparkContext.defaultParallelism
+    # Several partitions per core: one order search costs seconds, so a few
+    # series hashed into the same task would otherwise hold up the stage.
+    parts = SERIES_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
     return source.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_series, schema)
 
 
