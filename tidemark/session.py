@@ -7,6 +7,8 @@ fresh sub-folder, so a job never overwrites or removes files it did not make.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,8 +17,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises ``ValueError`` when the session names none: a machine-local
-    temporary folder would not be visible to other executors.
+    A session that runs in one process (master ``local``) and names none gets a
+    temporary folder. Anywhere else that folder would not be visible to other
+    executors, so ``ValueError`` is raised.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -24,6 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
