@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from tidemark.llm.flat import texts
 
 #: A blank before a space: there a tokenizer may join blanks, so such a text is encoded as a whole.
 _JOINED = re.compile(r"\s ")
-_REMEMBERED = 250_000
+_REMEMBERED = 400_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,6 +28,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _parts(word: str) -> tuple[str, ...] | None:
+    """A line break between two words, and a full stop or comma after a letter, are tokens of their own."""
+    if "\n" in word:
+        left, _, right = word.partition("\n")
+        return (left, "\n", right) if left and right and not left[-1].isspace() and not right[0].isspace() else None
+    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else None
+
+
 class Encoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
@@ -45,7 +53,30 @@ class Encoder:
         self.older: dict[str, bytes] = {}
 
     def _ids(self, strings: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        raw = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(x) for x in found)]
+        return [raw[i:j] for i, j in pairwise(ends)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Add ``words`` to the remembered ones, by their parts where these are words of their own."""
+        joined, alone = [], set()
+        while words:
+            more: set[str] = set()
+            for word in words:
+                if word in self.older:
+                    self.recent[word] = self.older[word]
+                elif parts := _parts(word):
+                    joined.append((word, parts))
+                    more.update(parts)
+                else:
+                    alone.add(word)
+            words = more - self.recent.keys() - alone
+        new = list(alone)
+        for lo in range(0, len(new), 5000):
+            self.recent.update(zip(new[lo : lo + 5000], self._ids(new[lo : lo + 5000]), strict=True))
+        for word, parts in reversed(joined):
+            self.recent[word] = b"".join(map(self.recent.__getitem__, parts))
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text of ``batch``."""
@@ -54,12 +85,7 @@ class Encoder:
         split = [None if _JOINED.search(x) else x.split(" ") for x in batch]
         # The first word has no space before it, each other one has.
         pieces = [x and x[:1] + list(map(str.__add__, repeat(" "), x[1:])) for x in split]
-        new = set().union(*filter(None, pieces)) - self.recent.keys()
-        known = new & self.older.keys()
-        self.recent.update((x, self.older[x]) for x in known)
-        missing = list(new - known)
-        for lo in range(0, len(missing), 5000):
-            self.recent.update(zip(missing[lo : lo + 5000], self._ids(missing[lo : lo + 5000]), strict=True))
+        self._learn(set().union(*filter(None, pieces)) - self.recent.keys())
         get = self.recent.__getitem__
         return [self._ids([text])[0] if own is None else b"".join(map(get, own)) for text, own in zip(batch, pieces, strict=True)]
 
