@@ -244,7 +244,7 @@ def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", (F.col("n_known") - end_known + F.col("_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("counted") + F.col("_logs") - F.col("n_tokens") * float(np.log10(tokens + SMOOTH * (types + 1)))).alias("base_score"),
         (F.col("likelihood") + F.col("within") + F.col("_logs")).alias("score"),
-    )
+    )
 
 
 def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def with_totals(histogram: DataFrame) -> DataFrame:
     spans = spans.select(
         "_span", F.sum("_docs").over(every).alias("_all_docs"), F.sum("_tokens").over(every).alias("_all_tokens"),
         F.coalesce(F.sum("_docs").over(above), F.lit(0)).alias("_docs_above"), F.coalesce(F.sum("_tokens").over(above), F.lit(0)).alias("_tokens_above"),
-    )
+    )
     longer = Window.partitionBy("_span").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({"docs_longer": F.coalesce(F.sum("n_docs").over(longer), F.lit(0)), "tokens_longer": F.coalesce(F.sum("n_tokens").over(longer), F.lit(0))})
     rows = rows.join(spans, "_span").withColumns({"docs_longer": F.col("docs_longer") + F.col("_docs_above"), "tokens_longer": F.col("tokens_longer") + F.col("_tokens_above")})
@@ -57,7 +57,7 @@ def with_totals(histogram: DataFrame) -> DataFrame:
         "length", "n_docs", "n_tokens", "docs_longer", "tokens_longer",
         (F.col("_all_tokens") - F.col("tokens_longer") + F.col("length") * F.col("docs_longer")).alias("truncated_tokens"),
         (1 - F.col("docs_longer") / F.col("_all_docs")).alias("share_within"),
-    )
+    )
 
 
 def truncated_total(totals: DataFrame, limits: Sequence[int]) -> DataFrame:

@@ -22,7 +22,7 @@ STOP_WORDS = (
     "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "des", "auf", "für", "ist", "im", "dem", "nicht", "ein", "eine",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "en", "que", "qui", "dans", "pour", "par", "sur", "est", "avec", "au",
     "el", "los", "las", "del", "y", "por", "con", "para", "se", "su", "una", "no", "es", "al", "lo",
-)
+)
 
 
 @dataclass(frozen=True)
@@ -128,4 +128,4 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.size(verdict()) == 0)).alias("kept"), verdict().alias("broken_rules"),
-    )
+    )
