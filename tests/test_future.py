@@ -10,7 +10,7 @@ import os
 import pandas as pd
 import pytest
 
-from tidemark.plans import forecasting
+from tidemark.plans import series_models
 from tidemark.sources.tables import Tables
 
 
@@ -51,7 +51,7 @@ def _expected(folder: str) -> dict[dt.date, tuple]:
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_future_covariates_match_pandas(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = {r.month: r for r in forecasting.future_covariates(Tables(spark, path)).collect()}
+    got = {r.month: r for r in series_models.future_covariates(Tables(spark, path)).collect()}
     want = _expected(path)
     assert sorted(got) == sorted(want)
     for month, (appeal, market, employment, reach) in want.items():
@@ -64,7 +64,7 @@ def test_future_covariates_match_pandas(spark, folder):
 
 
 def test_future_forecast_follows_the_data(spark, sf0001):
-    rows = sorted(forecasting.future_starts_forecast(spark, sf0001).collect(), key=lambda r: r.h)
+    rows = sorted(series_models.future_starts_forecast(spark, sf0001).collect(), key=lambda r: r.h)
     assert [r.h for r in rows] == list(range(1, 25))
     assert rows[0].month == dt.date(2019, 11, 1)
     widths = [r.hi95 - r.lo95 for r in rows]
@@ -73,11 +73,11 @@ def test_future_forecast_follows_the_data(spark, sf0001):
 
 
 def test_channel_backtest_one_row_per_channel_model_and_split(spark, sf0001):
-    rows = forecasting.channel_forecast_backtest(spark, sf0001).collect()
+    rows = series_models.channel_forecast_backtest(spark, sf0001).collect()
     keys = [(r.source, r.model, r.split) for r in rows]
     assert len(keys) == len(set(keys))
-    assert {r.model for r in rows} <= set(forecasting.MODEL_NAMES)
-    assert all(r.n <= forecasting.TEST_MONTHS for r in rows if r.split == "test")
+    assert {r.model for r in rows} <= set(series_models.MODEL_NAMES)
+    assert all(r.n <= series_models.TEST_MONTHS for r in rows if r.split == "test")
     assert all(r.spec is not None and r.rmse >= 0 for r in rows)
 
 
@@ -87,7 +87,7 @@ def test_target_forecasts_equal_single_series_fits(spark, sf0001):
     from tidemark.operators import holt_winters as hw
     from tidemark.plans import features
 
-    got = {r.h: r for r in forecasting.holt_winters_target_forecasts(spark, sf0001).filter("target = 'new_spon'").collect()}
+    got = {r.h: r for r in series_models.holt_winters_target_forecasts(spark, sf0001).filter("target = 'new_spon'").collect()}
     starts = features.feature_frame(Tables(spark, sf0001)).select(F.lit(1).alias("k"), "month", F.col("new_spon").cast("double").alias("y"))
     single = hw.forecast(hw.fit_models(starts, ["k"], 12, min_length=24), ["k"], 12, 12).collect()
     assert len(got) == 12 and len(single) == 12

@@ -1,4 +1,4 @@
-"""tidemark: recurring-sponsorship growth analytics and forecasting on Spark.
+"""tidemark: recurring-sponsorship growth analytics and forecasts on Spark.
 
 The package turns versioned sponsorship facts, stop records, revenue lines,
 outreach events and monthly economic indicators into monthly start, stop and

@@ -3,7 +3,6 @@
 from tidemark.functions.dates import (
     elapsed_days,
     month_floor,
-    month_from_text,
     quarter_label,
     quarter_start,
 )
@@ -13,7 +12,6 @@ from tidemark.functions.channels import CHANNEL_RULES, LUMPED_CHANNELS, classify
 __all__ = [
     "elapsed_days",
     "month_floor",
-    "month_from_text",
     "quarter_label",
     "quarter_start",
     "harmonic_names",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000.0
+#: Microseconds of each part of an interval.
+_MICROS = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000, "SECOND": 1_000_000}
 
 
 def _col(c: Column | str) -> Column:
@@ -27,16 +28,14 @@ def quarter_label(d: Column | str) -> Column:
     return F.date_format(quarter_start(d), "MMM yyyy")
 
 
-def month_from_text(text: Column | str) -> Column:
-    """Month of ISO date text ``yyyy-MM-...`` as the first day of that month."""
-    return F.to_date(F.concat(F.substring(_col(text), 1, 8), F.lit("01")), "yyyy-MM-dd")
-
-
 def elapsed_days(start: Column | str, stop: Column | str) -> Column:
     """Signed fractional days from ``start`` to ``stop``, exact to the microsecond.
 
     Unlike ``datediff`` this keeps the time of day: 14 days and 12 hours is
     14.5, not 14. NULL when either end is NULL.
     """
-    micros = F.unix_micros(F.to_timestamp(_col(stop))) - F.unix_micros(F.to_timestamp(_col(start)))
-    return micros / F.lit(_MICROS_PER_DAY)
+    begin, end = (_col(x).cast("timestamp_ntz") for x in (start, stop))
+    # Wall-clock times are subtracted as they are: no time zone, no daylight saving.
+    gap = end - begin
+    parts = [(F.extract(F.lit(unit), gap) * F.lit(size).cast("long")).cast("long") for unit, size in _MICROS.items()]
+    return sum(parts[1:], parts[0]) / F.lit(float(_MICROS["DAY"]))

@@ -69,9 +69,3 @@ def chi2_sf_udf(q: pd.Series, df: pd.Series) -> pd.Series:
         for a, b in zip(q.to_numpy(), df.to_numpy())
     ]
     return pd.Series(out, dtype="float64")
-
-
-def normal_quantiles() -> dict[str, float]:
-    """Two-sided 80% and 95% normal quantiles used for prediction intervals."""
-    return {"80": 1.281552, "95": 1.959964}
-

@@ -595,11 +595,3 @@ def fit_auto_arimas(
     # series hashed into the same task would otherwise hold up the stage.
     parts = SERIES_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
     return source.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_series, schema)
-
-
-def model_summary(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys..., status, model, p, d, q, seasonal sp, sd, sq, constant, n,
-    sigma2, loglik, aic, aicc, bic, models_tried) per series."""
-    return models.select(
-        *keys, "status", "model", "p", "d", "q", "sp", "sd", "sq", "constant", "n", "sigma2", "loglik", "aic", "aicc", "bic", "models_tried"
-    )

@@ -163,24 +163,28 @@ def _params(u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return alpha, u[..., 1] * alpha, u[..., 2] * (1 - alpha)
 
 
-def _zoom(objective, starts: np.ndarray, step: float, rounds: int = 12, points: int = 5, shrink: float = 2.5) -> tuple[np.ndarray, float]:
+def _zoom(objective, starts: np.ndarray, step: float, shrinks: int = 9, points: int = 5, shrink: float = 2.5) -> tuple[np.ndarray, float]:
     """Pattern search from each of ``starts`` (k, 3): evaluate a small grid
     around each current best point (all searches in one batch), move there,
-    shrink the grid, repeat; return the best point of all searches."""
+    shrink the grid of a search that gains nothing more, and stop when every
+    grid was shrunk ``shrinks`` times; return the best point of all searches."""
     offsets = np.linspace(-1.0, 1.0, points)
     cube = np.stack(np.meshgrid(offsets, offsets, offsets, indexing="ij"), -1).reshape(-1, 3)
     best_u = np.array(starts, dtype=float)
     best_v = objective(best_u).astype(float)
     k = len(best_u)
     idx = np.arange(k)
-    for _ in range(rounds):
-        cand = np.clip(best_u[:, None, :] + step * cube[None, :, :], _EDGE, 1 - _EDGE)
+    least = step / shrink**shrinks
+    steps = np.full(k, step)
+    while (steps > least).any():
+        cand = np.clip(best_u[:, None, :] + steps[:, None, None] * cube[None, :, :], _EDGE, 1 - _EDGE)
         vals = objective(cand.reshape(-1, 3)).reshape(k, -1)
         i = np.argmin(vals, axis=1)
         better = vals[idx, i] < best_v
+        gains = vals[idx, i] < best_v * (1 - 1e-5)
         best_u[better] = cand[idx, i][better]
         best_v[better] = vals[idx, i][better]
-        step /= shrink
+        steps[~gains] /= shrink
     j = int(np.argmin(best_v))
     return best_u[j], float(best_v[j])
 
@@ -202,7 +206,7 @@ GRID_CHUNK = 2048  # parameter triples evaluated in one batch
 def fit_additive(y: np.ndarray, m: int, grid: int = 12, polish: int = 3) -> Fit:
     """Least-squares fit of the smoothing parameters and initial states."""
     y = np.asarray(y, dtype=float)
-    ticks = (np.arange(grid) + 0.5) / grid
+    ticks = np.concatenate([[0.002], (np.arange(grid) + 0.5) / grid, [0.998]])
     U = np.stack(np.meshgrid(ticks, ticks, ticks, indexing="ij"), -1).reshape(-1, 3)
     best_sse = np.full(len(U), np.inf)
     for lo in range(0, len(U), GRID_CHUNK):
@@ -325,7 +329,7 @@ def fit_models(
         if n < max(min_length, 2 * m) or n - vdf <= 0:
             row["status"] = "too_short"
             return pd.DataFrame([row], columns=names)
-        if np.all(values == values[0]):
+        if not fixed and np.all(values == values[0]):
             row["status"] = "constant"
             return pd.DataFrame([row], columns=names)
         if fixed:

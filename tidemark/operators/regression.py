@@ -161,7 +161,7 @@ def fit_regression(y: np.ndarray, X: np.ndarray, p: int) -> RegressionFit:
             ll = _profile(y, Xi, np.tanh(theta))[0]
             return -ll if np.isfinite(ll) else np.inf
 
-        best_x, best_v = None, np.inf
+        best_x, best_v = np.zeros(p), np.inf  # stays for a perfect fit, whose likelihood has no maximum
         for x0 in (start, np.zeros(p)):
             x, v = _nelder_mead(neg, x0)
             # Restart from the optimum until it stops improving.

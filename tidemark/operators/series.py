@@ -94,10 +94,6 @@ def regularize(
     )
 
 
-def series_length(df: DataFrame, keys: Sequence[str], alias: str = "n") -> DataFrame:
-    return df.withColumn(alias, F.count(F.lit(1)).over(_window(keys)))
-
-
 def holdout_split(
     df: DataFrame,
     keys: Sequence[str],
@@ -110,12 +106,6 @@ def holdout_split(
     return df.withColumn(split, F.when(rank <= holdout, F.lit("test")).otherwise(F.lit("train")))
 
 
-def last_n(df: DataFrame, n: int, keys: Sequence[str] = (), month: str = "month") -> DataFrame:
-    """The last ``n`` months of each series (all of them if fewer)."""
-    rank = F.row_number().over(_window(keys).orderBy(F.col(month).desc()))
-    return df.withColumn("_r", rank).filter(F.col("_r") <= n).drop("_r")
-
-
 def slice_months(df: DataFrame, first: str, last: str, month: str = "month") -> DataFrame:
     """Rows with ``first <= month <= last`` (both inclusive)."""
     return df.filter(F.col(month).between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))

@@ -4,7 +4,7 @@ that reads the input tables from ``data_dir`` and returns a DataFrame.
 * ``lifecycle``   -- monthly starts, stops, net growth and their breakdowns
 * ``loads``       -- cleaned, typed loads of the raw feeds
 * ``features``    -- event reach, lagged indicators, the modelling table
-* ``forecasting`` -- Holt-Winters, least squares, regressions with AR and
+* ``series_models`` -- Holt-Winters, least squares, regressions with AR and
   automatically chosen ARIMA errors, backtests and residual diagnostics
 * ``refresh``     -- incremental upkeep of the monthly tables
 """

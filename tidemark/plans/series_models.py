@@ -1,4 +1,4 @@
-"""Forecasting jobs: Holt-Winters, least squares, regression with AR errors
+"""Model jobs: Holt-Winters, least squares, regression with AR errors
 and with automatically chosen ARIMA errors, for the single monthly-starts
 series and for every channel or campaign series at once; a backtest that
 scores the models on one split, and residual histograms and autocorrelation.
@@ -529,8 +529,10 @@ def backtest(rows: DataFrame, keys: list[str], scale_lag: int, job: str, min_row
         .unionByName(auto.select(*keys, F.lit(AUTO_MODEL).alias("model"), F.coalesce("model", "status").alias("spec")))
         .unionByName(harmonic.select(*keys, F.lit(HARMONIC_MODEL).alias("model"), F.coalesce("model", "status").alias("spec")))
     )
-    out = join_on_keys(join_on_keys(scores, counts, [*keys, "model", "split"]), specs, [*keys, "model"], "left")
-    return out.select(*keys, "model", "spec", "split", "n", *ACCURACY_COLUMNS)
+    # A series or model without a fit keeps its rows, with nothing scored.
+    specs = specs.withColumn("split", F.explode(F.array(F.lit("train"), F.lit("test"))))
+    out = join_on_keys(specs, join_on_keys(scores, counts, [*keys, "model", "split"]), [*keys, "model", "split"], "left")
+    return out.withColumn("n", F.coalesce("n", F.lit(0))).select(*keys, "model", "spec", "split", "n", *ACCURACY_COLUMNS)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int = BACKTEST_SCALE_LAG) -> DataFrame:
@@ -562,7 +564,7 @@ def channel_forecast_backtest(spark: SparkSession, data_dir: str, scale_lag: int
 def auto_arima_forecasts(rows: DataFrame, keys: list[str], y: str, job: str, min_rows: int = CHANNEL_AUTO_MIN_ROWS) -> DataFrame:
     """Automatic ARIMA with the four covariates for every series of ``rows``
     (keys..., month, split, y, covariates...): fitted on its 'train' months,
-    forecasting its other months from their covariates. The model table is
+    predicting its other months from their covariates. The model table is
     written once under the shared folder. A series without a fit gets one
     row with its status and NULL forecasts."""
     models = arima.fit_auto_arimas(rows, keys, y, REGRESSORS, period=PERIOD, min_rows=min_rows)
@@ -582,7 +584,7 @@ def auto_arima_forecasts(rows: DataFrame, keys: list[str], y: str, job: str, min
 
 def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, automatic ARIMA with the four covariates, trained on the
-    channel's months in 2015-10 to 2019-05 and forecasting its held-out months
+    channel's months in 2015-10 to 2019-05 and predicting its held-out months
     up to 2019-10 from their observed covariates; series are fitted in
     parallel. A channel without a fit gets one row with its status and NULL
     forecasts."""
@@ -594,7 +596,7 @@ def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign with at least 24 training months, automatic ARIMA with the
-    four covariates over 2015-10 to 2019-05, forecasting its months up to
+    four covariates over 2015-10 to 2019-05, predicting its months up to
     2019-10: the order search at the scale of many series. Campaigns with
     fewer training months are left out before any Python work."""
     t = Tables(spark, data_dir)

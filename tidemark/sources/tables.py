@@ -46,15 +46,15 @@ def write_table(
 
     ``partition_by`` lays the table out in one folder per value (months, for
     the monthly tables), so later reads of a month range prune folders.
-    ``small`` marks a result of bounded size (a few rows per month and key):
-    it is gathered into one file. A large partitioned table is rebalanced on
+    ``small`` marks a result that is mostly small (a few rows per month and
+    key): it is gathered into as few files as its size allows. A large partitioned table is rebalanced on
     its partition columns first, so each folder gets a few well-sized files
     rather than one file per task. Reading the written table back cuts the
     lineage for later steps.
     """
     writer = df
     if small:
-        writer = writer.repartition(1)
+        writer = writer.hint("rebalance")
     elif partition_by:
         # Let adaptive execution size the write tasks: hot folders are split
         # over several tasks and small ones are combined.
