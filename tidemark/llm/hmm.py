@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ class Hmm:
         order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
         lo = 0
         while lo < len(order):
-            own = order[lo : lo + max(1, (1 << 17) // len(sequences[order[lo]]))]
+            own = order[lo : lo + max(1, (1 << 19) // len(sequences[order[lo]]))]
             lo += len(own)
             out[own] = self._together([sequences[i] for i in own], counts)
         return out
@@ -112,9 +113,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """What every task knows of the words: classes and smoothed log counts of the most frequent, and the tokens of a shared class."""
+    """What every task knows of the words: places of the most frequent in ``classes`` and ``logs`` (of smoothed counts), and the log sizes of shared classes."""
 
-    words: dict[bytes, tuple[int, float]]
+    words: dict[bytes, int]
+    classes: np.ndarray
+    logs: np.ndarray
     shared: np.ndarray
     end: float
 
@@ -125,7 +128,10 @@ def shared_class(word: bytes) -> int:
 
 def _vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
-    words = {bytes(r["word"]): (i if i < OWN else shared_class(bytes(r["word"])), float(np.log10(r["n"] + SMOOTH))) for i, r in enumerate(top)}
+    words = {bytes(r["word"]): i for i, r in enumerate(top)}
+    classes = np.array([i if i < OWN else shared_class(w) for w, i in words.items()] + [0], np.uint16)
+    logs = np.log10(np.array([r["n"] for r in top] + [0]) + SMOOTH)
+    logs[-1] = 0  # stands for a word that is not among these
     group = F.crc32(F.substring("word", -3, 3)) % SHARED
     sums = counts.groupBy(group.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     tokens, types = np.zeros(SHARED), np.zeros(SHARED)
@@ -135,7 +141,7 @@ def _vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
         at = shared_class(bytes(r["word"])) - OWN
         tokens[at] -= r["n"]
         types[at] -= 1
-    return Vocabulary(words, np.log10(tokens + SMOOTH * (types + 1)), float(np.log10(documents + SMOOTH)))
+    return Vocabulary(words, classes, logs, np.log10(tokens + SMOOTH * (types + 1)), float(np.log10(documents + SMOOTH)))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -152,16 +158,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, sizes, end = shared.value.words, shared.value.shared, shared.value.end
+        absent = len(known)
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(lo, 500), []
                 for text in part.column(2):
                     words = (text.as_py() or "").encode().lower().split()
-                    found = list(map(known.get, words))
-                    rare = [w for w, x in zip(words, found, strict=True) if x is None]
-                    pairs = [x or (shared_class(w), 0.0) for w, x in zip(words, found, strict=True)] if rare else found
-                    classes = np.array([x[0] for x in pairs] + [END], np.uint16)
-                    logs = np.array([x[1] for x in pairs] + [end])
+                    place = np.fromiter(map(known.get, words, repeat(absent)), np.int32, len(words))
+                    at = np.flatnonzero(place == absent)
+                    rare = [words[i] for i in at.tolist()]
+                    classes, logs = np.append(shared.value.classes[place], np.uint16(END)), np.append(shared.value.logs[place], end)
+                    classes[at] = list(map(shared_class, rare))
                     inside = (classes >= OWN) & (classes < END)
                     rows.append((len(words) + 1, len(words) + 1 - len(rare), logs.sum(), logs[inside].sum() - sizes[classes[inside] - OWN].sum(), classes.tobytes(), rare))
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
@@ -178,8 +185,8 @@ def _expected(sequences: DataFrame, model: Hmm) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((1 + states + END + 1, states))
         for batch in batches:
-            for lo in range(0, batch.num_rows, 2000):
-                shared.value.run([np.frombuffer(x.as_py(), np.uint16) for x in batch.column(0).slice(lo, 2000)], counts)
+            for lo in range(0, batch.num_rows, 4000):
+                shared.value.run([np.frombuffer(x.as_py(), np.uint16) for x in batch.column(0).slice(lo, 4000)], counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), *(pa.array(counts[:, j].copy()) for j in range(states))], ["at", *(f"s{j}" for j in range(states))])
 
     kinds = ", ".join(f"s{j} double" for j in range(states))
@@ -226,8 +233,8 @@ def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 2000):
-                part = batch.slice(lo, 2000)
+            for lo in range(0, batch.num_rows, 4000):
+                part = batch.slice(lo, 4000)
                 found = model.value.run([np.frombuffer(x.as_py(), np.uint16) for x in part.column(1)])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found)], ["row", "likelihood"])
 
