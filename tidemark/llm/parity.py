@@ -56,9 +56,12 @@ def _sketches(h: np.ndarray, at: np.ndarray, band: np.ndarray, percent: int) ->
     whole = (weak > spare) & (parts > 0)
     use = (strong | whole[owner]) & (parts[owner] > 0)
     owner, where, value = owner[use], where[use], value[use]
-    for i in np.flatnonzero(whole).tolist():
-        empty = np.setdiff1d(np.arange(parts[i]), where[owner == i])
-        owner, where, value = np.append(owner, np.full(len(empty), i)), np.append(where, empty), np.append(value, np.zeros(len(empty), np.uint64))
+    first = np.cumsum(np.where(whole, parts, 0)) - parts
+    bare = np.ones(int(parts[whole].sum()), bool)
+    bare[(first[owner] + where)[whole[owner]]] = False
+    empty = np.flatnonzero(bare)
+    holder = np.repeat(np.flatnonzero(whole), parts[whole])[empty]
+    owner, where, value = np.append(owner, holder), np.append(where, empty - first[holder]), np.append(value, np.zeros(len(empty), np.uint64))
     order = np.argsort(owner, kind="stable")
     owner, where, value = owner[order], where[order], value[order]
     keys = mix(value ^ mix((where << 8 | band[owner]).astype(np.uint64) + np.uint64(1)))
