@@ -56,7 +56,10 @@ def best(query: np.ndarray, lists: np.ndarray, names: np.ndarray, low: np.ndarra
     # Scores are counted from the least that the terms allow, so that no term lowers one.
     within = np.cumsum(spread[order]) < bar - least.sum()
     essential, others = order[~within], order[within][::-1]
-    score = lists[:, essential] @ query[essential] + least[others].sum()
+    # A term of weight 0 stands for a list that is not traversed; the lists themselves are not copied.
+    traversed = np.zeros_like(query)
+    traversed[essential] = query[essential]
+    score = lists @ traversed + least[others].sum()
     room = spread[others].sum()
     rows = np.flatnonzero(score + room >= bar)
     score = score[rows]
