@@ -106,8 +106,10 @@ def _newton(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float) -> np
         if active is not None and (now == active).all():
             break
         active = now
-        part = x[now] * weight[now, None]
-        w = np.linalg.solve(penalty + cost * part.T @ x[now], cost * part.T @ y[now])
+        root = np.sqrt(weight[now])
+        part = x[now]
+        part *= root[:, None]
+        w = np.linalg.solve(penalty + cost * part.T @ part, cost * part.T @ (root * y[now]))
     return w
 
 
@@ -162,15 +164,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, words: int =
     marks = _vectors([*list(table)[: landmarks // 2], *(r["text"] for r in clean.orderBy(F.desc("n"), "text").limit(landmarks // 2).collect())])
     value, vector = np.linalg.eigh((marks @ marks.T).astype(float))
     root = vector[:, value > 1e-3] / np.sqrt(value[value > 1e-3])
+    held = np.flatnonzero(marks.any(0))  # a few of all subsequences
+    marks = marks[:, held]
     hard = clean.orderBy(F.xxhash64("text"), "text")
     for _ in range(3):
         # Each round adds the clean words that the machine so far takes for the most toxic.
         table |= {r["text"]: (-1.0, r["n"]) for r in hard.limit(words).collect()}
         order = list(table)
-        near = np.concatenate([_vectors(order[i : i + 200]) @ marks.T for i in range(0, len(order), 200)])
+        x = np.ones((len(order), root.shape[1] + 1))
+        for i in range(0, len(order), 50):
+            x[i : i + 50, :-1] = _vectors(order[i : i + 50])[:, held] @ marks.T @ root
         sign, n = np.array([table[w] for w in order]).T
-        w = _newton(np.hstack([near @ root, np.ones((len(order), 1))]), sign, np.sqrt(n), 10.0)
-        model = Model((marks.T @ (root @ w[:-1])).astype(np.float32), float(w[-1]))
+        w = _newton(x, sign, np.sqrt(n), 10.0)
+        weights = np.zeros(SIZE, np.float32)
+        weights[held] = marks.T @ (root @ w[:-1])
+        model = Model(weights, float(w[-1]))
         hard = score_texts(clean, model, "text", "n").orderBy(F.desc("margin"), "text")
     seen = score_texts(rows, model, "toxic").select("margin", "toxic").toPandas()
     model.slope, model.shift = _logistic(seen["margin"].to_numpy(float), seen["toxic"].to_numpy(float))
