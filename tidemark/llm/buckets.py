@@ -25,6 +25,64 @@ from tidemark.llm.tables import keep
 BLOCK = 4096
 
 
+def repeated_keys(lists: DataFrame) -> DataFrame:
+    """Rows (key, node, band) of the keys that two different nodes have.
+
+    ``lists``: node, band, keys; a key belongs to one band. Most keys have one
+    node, so they are compared before they become rows: each batch sends its
+    keys in packed arrays to the range of hashes that they belong to. A batch
+    sends no more than two nodes of a key there. It knows already that the key
+    is shared, so the others are dealt out evenly and pass as they are.
+    """
+    ranges = 4 * int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, band = (batch.column(x).to_numpy() for x in ("node", "band"))
+            once = np.sort(np.unique(np.stack([node, band.astype(np.int64)]), axis=1, return_index=True)[1])
+            chosen = batch.column("keys").take(pa.array(once))
+            key, n = chosen.flatten().to_numpy(), chosen.value_lengths().to_numpy()
+            if not len(key):
+                continue
+            node, band = np.repeat(node[once], n), np.repeat(band[once], n).astype(np.uint8)
+            order = np.argsort(key, kind="stable")
+            known = np.zeros(len(key), bool)
+            known[order[2:]] = key[order[2:]] == key[order[:-2]]
+            to = np.where(known, node, key).view(np.uint64) % np.uint64(ranges)
+            place = to.astype(np.int64) * 2 + known
+            order = np.argsort(place, kind="stable")
+            place, key, node, band = (x[order] for x in (place, key, node, band))
+            at = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            ends = np.append(at, len(place)).tolist()
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary()) for x in (key, node, band)]
+            yield pa.RecordBatch.from_arrays([pa.array(place[at] >> 1), pa.array((place[at] & 1).astype(bool)), *packed], ["range", "known", "key", "node", "band"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[bytes, ...]] = []
+        for batch in batches:
+            known = batch.column("known").to_pylist()
+            rows = list(zip(*(batch.column(x).to_pylist() for x in ("key", "node", "band")), strict=True))
+            held += [row for row, is_known in zip(rows, known, strict=True) if not is_known]
+            if any(known):
+                yield unpack([row for row, is_known in zip(rows, known, strict=True) if is_known], every=True)
+        if held:
+            yield unpack(held, every=False)
+
+    def unpack(rows: list[tuple[bytes, ...]], every: bool) -> pa.RecordBatch:
+        key, node, band = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*rows, strict=True), (np.int64, np.int64, np.uint8), strict=True))
+        if not every:
+            order = np.argsort(key, kind="stable")
+            key, node, band = key[order], node[order], band[order]
+            at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            shared = np.minimum.reduceat(node, at) != np.maximum.reduceat(node, at)
+            use = np.repeat(shared, np.diff(np.append(at, len(key))))
+            key, node, band = key[use], node[use], band[use]
+        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(node), pa.array(band.astype(np.int32))], ["key", "node", "band"])
+
+    sent = lists.select("node", "band", "keys").mapInArrow(send, "range long, known boolean, key binary, node binary, band binary")
+    return sent.repartition("range").mapInArrow(compare, "key long, node long, band int")
+
+
 def shared_keys(rows: DataFrame) -> DataFrame:
     """Rows (key, node, ...) whose key has at least two different nodes, each once.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bitfilter import bit_filter, may_hold
-from tidemark.llm.buckets import linked, shared_keys
+from tidemark.llm.buckets import linked, repeated_keys, shared_keys
 from tidemark.llm.flat import mix, shingle_sets, texts, words
 from tidemark.llm.tables import keep, read
 
@@ -135,15 +135,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     sets share a node, so copies are compared once. No documents give no rows.
     """
     made = keep(sketches(docs, k, percent), "near_duplicates")
-    keys = made.select(F.explode("keys").alias("key"), "node", "band")
-    seen = keep(shared_keys(keys), "near_duplicates")
+    seen = keep(shared_keys(keep(repeated_keys(made), "near_duplicates")), "near_duplicates")
     nodes = keep(seen.select("node").distinct(), "near_duplicates")
     bits = made.join(nodes, "node", "left_semi").groupBy("node", "band").agg(F.any_value("bits").alias("bits"), F.any_value("n_shingles").alias("size"))
     members = keep(seen.join(bits, ["node", "band"]), "near_duplicates")
-    sets = keep(_sets_of(docs, nodes, k), "near_duplicates")
 
     def verify(candidates: DataFrame) -> DataFrame:
-        both = candidates.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
+        found = keep(candidates, "near_duplicates")
+        chosen = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = keep(_sets_of(docs, chosen, k), "near_duplicates")
+        both = found.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
         both = both.withColumn("_same", F.size(F.array_intersect("_a", "_b")))
         return both.where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("a", "b")
 
