@@ -20,8 +20,7 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, columns:
     payload = [c for c in columns if c not in keys]
     if order not in payload:
         payload = [order, *payload]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(order)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
+    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in payload])
 
 
 def rank_versions(df: DataFrame, key: str, order: str, name: str = "ranking") -> DataFrame:
