@@ -77,6 +77,12 @@ def test_near_duplicates_match_brute_force(docs, rows, k, percent):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in parity.near_duplicates(docs, k, percent).collect()) == expected
 
 
+@pytest.mark.parametrize("text", ["two words", "only three words"])
+def test_a_short_document_alone_in_its_partition(spark, text):
+    found = parity.near_duplicates(table(spark, [(1, text, None)]).coalesce(1), 5, 80).collect()
+    assert [(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found] == [(1, 1, 1)]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = parity.one_of_each_group(docs)
     assert kept.columns == docs.columns

@@ -126,7 +126,7 @@ def shingle_sets(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     n = np.diff(found.bounds)
     total = len(each)
     rolled = np.zeros(total, np.uint64)
-    for j in range(k):
+    for j in range(min(k, total)):
         rolled[: total - j] += each[j:] * _PLACE_CODES[j]
     rolled = mix(rolled)
     sets = []
