@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import elapsed_days
 from tidemark.operators import holt_winters
 from tidemark.operators.regression import fit_regression
-from tidemark.sources.tables import write_table
+from tidemark.plans import series_models
+from tidemark.sources.tables import Tables, write_table
 from tidemark.sources.versioned import VersionedTable
 
 
@@ -65,3 +66,12 @@ def test_search_reaches_smoothing_near_its_limits():
 def test_regression_of_an_all_zero_series():
     fit = fit_regression(np.zeros(30), np.random.default_rng(1).normal(size=(30, 2)), 5)
     assert np.allclose(fit.beta, 0) and np.allclose(fit.innovations, 0)
+
+
+def test_every_campaign_has_a_row(spark, sf0001):
+    campaigns = {r["campaign_key"] for r in series_models.campaign_series(Tables(spark, sf0001)).select("campaign_key").distinct().collect()}
+    found = series_models.campaign_auto_arima(spark, sf0001).collect()
+    assert {r["campaign_key"] for r in found} == campaigns
+    short = [r for r in found if r["status"] == "too_short"]
+    assert short and len({r["campaign_key"] for r in short}) == len(short)
+    assert all(r["model"] is None and r["month"] is None and r["point"] is None for r in short)

@@ -565,21 +565,21 @@ def auto_arima_forecasts(rows: DataFrame, keys: list[str], y: str, job: str, min
     """Automatic ARIMA with the four covariates for every series of ``rows``
     (keys..., month, split, y, covariates...): fitted on its 'train' months,
     predicting its other months from their covariates. The model table is
-    written once under the shared folder. A series without a fit gets one
-    row with its status and NULL forecasts."""
+    written once under the shared folder. A series without a fit, or without
+    months to predict, gets one row with its status and NULL forecasts."""
     models = arima.fit_auto_arimas(rows, keys, y, REGRESSORS, period=PERIOD, min_rows=min_rows)
     models = _saved(models, job)
     fc = reg.forecast_rows(models, keys)
     ok = join_on_keys(fc, models.select(*keys, "status", "model"), keys).select(
         *keys, "status", "model", "month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual"
     )
-    failed = models.filter(F.col("status") != "ok").select(
+    bare = models.filter((F.col("status") != "ok") | (F.size("test_months") == 0)).select(
         *keys,
         "status",
         "model",
         *[F.lit(None).cast(ok.schema[c].dataType).alias(c) for c in ("month", "h", "point", "lo80", "hi80", "lo95", "hi95", "actual")],
     )
-    return ok.unionByName(failed)
+    return ok.unionByName(bare)
 
 
 def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -595,16 +595,20 @@ def channel_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign with at least 24 training months, automatic ARIMA with the
-    four covariates over 2015-10 to 2019-05, predicting its months up to
-    2019-10: the order search at the scale of many series. Campaigns with
-    fewer training months are left out before any Python work."""
+    """Per campaign, automatic ARIMA with the four covariates over 2015-10 to
+    2019-05, predicting its months up to 2019-10: the order search at the
+    scale of many series. A campaign with fewer than 24 training months gets
+    one row with status 'too_short' and NULL forecasts, without any Python
+    work."""
     t = Tables(spark, data_dir)
     matrix = features.regressor_matrix_of(_model_table(t)).drop("y")
-    rows = campaign_series(t).join(matrix, "month", "inner")
-    train_len = rows.filter(F.col("split") == "train").groupBy("campaign_key").agg(F.count(F.lit(1)).alias("_n"))
+    series = campaign_series(t)
+    train_months = matrix.filter(F.col("split") == "train").select("month", F.lit(1).alias("_train"))
+    train_len = series.join(train_months, "month", "left").groupBy("campaign_key").agg(F.count("_train").alias("_n"))
     enough = train_len.filter(F.col("_n") >= CHANNEL_AUTO_MIN_ROWS).select("campaign_key")
-    return auto_arima_forecasts(rows.join(enough, "campaign_key", "left_semi"), ["campaign_key"], "y", "campaign_auto_arima")
+    short = train_len.filter(F.col("_n") < CHANNEL_AUTO_MIN_ROWS).select("campaign_key", F.lit("too_short").alias("status"))
+    rows = series.join(matrix, "month", "inner").join(enough, "campaign_key", "left_semi")
+    return auto_arima_forecasts(rows, ["campaign_key"], "y", "campaign_auto_arima").unionByName(short, allowMissingColumns=True)
 
 
 # --------------------------------------------------------- residual diagnostics
