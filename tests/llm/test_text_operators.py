@@ -97,6 +97,34 @@ def test_repeated_lines_go(spark):
     assert found == {1: (f"{long}\nkeep me", 0), 2: ("---\nkeep me too", 1), 3: ("last", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_of_any_length_are_found(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = ["".join(rng.choice(list("etaoinshrdlué"), rng.integers(2, 9))) for _ in range(500)]
+    given, similar = [], {}
+    for i in range(300):
+        line = " ".join(rng.choice(vocabulary, 3 + i % 48))
+        edited = list(line)
+        for _ in range(rng.integers(1, max(2, len(line) // 10 + 1))):
+            at = rng.integers(1, len(edited))
+            edited[at : at + rng.integers(0, 2)] = rng.choice(["", "x", "q"])
+        edited = " ".join("".join(edited).split())
+        given += [(2 * i, line, None), (2 * i + 1, edited, None)]
+        similar[2 * i + 1] = 10 * distance(line, edited) <= max(len(line), len(edited))
+    found = {r["doc_id"]: r["n_removed"] == 1 for r in lines.without_repeated_lines(table(spark, given)).collect()}
+    wrong = [i for i in found if found[i] != similar.get(i, False)]
+    assert not [i for i in wrong if found[i] or len(given[i][1]) < 60]
+    assert len(wrong) <= 0.02 * sum(similar.values())
+
+
 def test_encoder_matches_whole_texts(rows):
     from tokenizers import Tokenizer
 
