@@ -215,6 +215,28 @@ def test_toxicity_tells_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+def test_toxicity_finds_spaced_and_spoilt_insults_and_pairs(spark):
+    rng = np.random.default_rng(6)
+    plain = ["".join(rng.choice(list("abdehilnorst"), rng.integers(1, 9))) for _ in range(400)]
+    # Insults and labels are invented; the last one is harmless word by word.
+    bad = ["grumblefop", "snorkwit", "zumpf", "velvet cucumber"]
+    texts = []
+    for i in range(800):
+        own = [rng.choice(bad)] if i % 4 == 0 else [["velvet"], ["cucumber"], []][i % 3]
+        words = list(rng.choice(plain, 40))
+        words[20:20] = own
+        texts.append((i, " ".join(words), None))
+    model = toxicity.train(table(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int"))
+
+    def score(text):
+        data = f"there {text} then".encode()
+        return float(model.probability(model.margins(np.frombuffer(data, np.uint8), np.array([0])))[0])
+
+    hidden = [x for w in bad[:3] for x in (w, " ".join(w), "  ".join(w), *(f"{w[:i]}k{w[i:]}" for i in range(1, len(w))))]
+    assert [x for x in [*hidden, bad[3]] if score(x) < 0.3] == []
+    assert [x for x in ("velvet", "cucumber", "a b d e h", *plain) if score(x) >= 0.3] == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for made in (

@@ -1,12 +1,13 @@
 """Toxicity by a support vector machine with a gapped subsequence kernel.
 
-The kernel compares two words by the four-letter subsequences they share,
-where one letter may be skipped (at half the weight), so an insult with
-inserted characters still resembles itself. Characters other than letters are
-left out first. Landmark words give a Nyström approximation in which a linear
+The kernel compares short windows, one word or two neighbours, by the
+four-letter subsequences that their words share, where one letter may be
+skipped (at half the weight), so an insult with inserted characters still
+resembles itself. Characters other than letters are left out first, and single
+letters with blanks between them make one word. Landmark windows give a Nyström approximation in which a linear
 support vector machine is trained. As the kernel has finitely many features,
 the trained function folds into one weight per subsequence, and a text of any
-length is scored in one pass. A text is as toxic as its worst word.
+length is scored in one pass. A text is as toxic as its worst window.
 """
 
 from __future__ import annotations
@@ -39,8 +40,19 @@ def _code(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Letter codes of texts that begin at ``begins``, each after a word start (31), and where each text's codes begin."""
     code = np.insert(CODES[data], begins, START)
     solid = code > 0
-    at = np.cumsum(solid) - 1
-    return np.append(code[solid], [START] * 4).astype(np.int32), at[begins + np.arange(len(begins))]
+    first = (np.cumsum(solid) - 1)[begins + np.arange(len(begins))]
+    code = code[solid]
+    fixed = np.zeros(len(code), bool)
+    fixed[first] = True
+    starts = np.flatnonzero(code == START)
+    letters = np.diff(np.append(starts, len(code))) - 1
+    stay = np.ones(len(code), bool)
+    full = fixed[starts] | (letters > 0)
+    stay[starts[~full]] = False
+    starts, letters = starts[full], letters[full]
+    spaced = starts[1:][(letters[1:] == 1) & (letters[:-1] <= 1)]
+    stay[spaced[~fixed[spaced]]] = False
+    return np.append(code[stay], [START] * 4).astype(np.int32), (np.cumsum(stay) - 1)[first]
 
 
 def _features(code: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -56,25 +68,36 @@ def _features(code: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(number(a, b, c, d), near.astype(np.float32)), (number(a, c, d, e), far), (number(a, b, d, e), far), (number(a, b, c, e), far)]
 
 
-def _norm(letters: np.ndarray) -> np.ndarray:
-    """Length of a word's feature vector, taken as if no subsequence came twice."""
-    return np.sqrt(np.maximum(letters - 2, 0) + 3 * SKIP**2 * np.maximum(letters - 3, 0)).astype(np.float32)
+def _square(letters: np.ndarray) -> np.ndarray:
+    """Squared length of a word's feature vector, taken as if no subsequence came twice."""
+    return (np.maximum(letters - 2, 0) + 3 * SKIP**2 * np.maximum(letters - 3, 0)).astype(np.float32)
 
 
-def _vectors(words: list[str]) -> np.ndarray:
-    """Feature vectors of single words, of about unit length."""
-    out = np.zeros((len(words), SIZE), np.float32)
-    for row, word in zip(out, words, strict=True):
-        code, _ = _code(np.frombuffer(word.encode(), np.uint8), np.array([0]))
+def _letters(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its number of letters."""
+    starts = np.flatnonzero(code[:-4] == START)
+    return starts, np.diff(np.append(starts, len(code) - 4)) - 1
+
+
+def _vectors(windows: list[str]) -> np.ndarray:
+    """Feature vectors of windows, of about unit length."""
+    out = np.zeros((len(windows), SIZE), np.float32)
+    for row, window in zip(out, windows, strict=True):
+        code, _ = _code(np.frombuffer(window.encode(), np.uint8), np.array([0]))
         for number, weight in _features(code):
             np.add.at(row, number, weight)
-        row /= max(1.0, float(_norm(np.array([len(code) - 5]))[0]))
+        row /= max(1.0, float(np.sqrt(_square(_letters(code)[1]).sum())))
     return out
 
 
+def _spoilt(word: str) -> list[str]:
+    """``word`` with one more letter, at each place inside it."""
+    return [f"{word[:i]}{chr(97 + 7 * i % 26)}{word[i:]}" for i in range(1, len(word))]
+
+
 @dataclass
 class Model:
-    """``weights`` per subsequence and ``bias`` score a word; ``slope`` and ``shift`` turn a text's score into a probability."""
+    """``weights`` per subsequence and ``bias`` score a window; ``slope`` and ``shift`` turn a text's score into a probability."""
 
     weights: np.ndarray
     bias: float
@@ -82,14 +105,18 @@ class Model:
     shift: float = 0.0
 
     def margins(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """The score of the worst word of each text."""
+        """The score of the worst window of each text."""
         code, first = _code(data, begins)
         value = sum(self.weights[number] * weight for number, weight in _features(code))
-        starts = np.flatnonzero(code[:-4] == START)
-        letters = np.diff(np.append(starts, len(code) - 4)) - 1
-        word = np.add.reduceat(value, starts) / np.maximum(_norm(letters), 1) + np.float32(self.bias)
-        word[letters < 3] = NOTHING
-        return np.maximum.reduceat(word, np.searchsorted(starts, first))
+        starts, letters = _letters(code)
+        use = letters >= 3
+        word, square = np.add.reduceat(value, starts)[use], _square(letters[use])
+        text = np.searchsorted(first, starts[use], side="right") - 1
+        out = np.full(len(begins), NOTHING, np.float32)
+        np.maximum.at(out, text, word / np.sqrt(square) + np.float32(self.bias))
+        both = np.flatnonzero(text[1:] == text[:-1])
+        np.maximum.at(out, text[both], (word[both] + word[both + 1]) / np.sqrt(square[both] + square[both + 1]) + np.float32(self.bias))
+        return out
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * margin.astype(float) + self.shift)))
@@ -144,10 +171,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, words: int =
 
     ``labels``: doc_id, toxic (0 or 1; null rows are left out). At most
     ``sample`` labelled documents are used, picked by a hash of doc_id. Spark
-    counts for each of their words how many toxic and clean documents hold it;
-    words that mark toxic documents, and clean ones that come close to them (at
-    most ``words`` at a time), are the machine's training sentences. Without
-    both labels all texts score alike.
+    counts for each of their words and pairs of neighbouring words how many toxic
+    and clean documents hold it; those that mark toxic documents, also with a
+    letter inserted, and clean ones that come close to them (at most ``words``
+    at a time), train the machine. Without both labels all texts score alike.
     """
     picked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -155,13 +182,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, words: int =
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < share < 1:
         return Model(np.zeros(SIZE, np.float32), 0.0, 0.0, 20.0 if share else -20.0)
-    found = rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), BLANKS))).alias("text")).where(F.length("text").between(3, 64))
-    counts = keep(found.groupBy("text").agg(F.sum("toxic").cast("double").alias("bad"), F.count("*").cast("double").alias("n")), "toxicity")
+    split = rows.select("toxic", F.filter(F.split(F.lower("text"), BLANKS), lambda w: F.length(w).between(3, 64)).alias("words"))
+    less = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("words", 1, less), F.slice("words", 2, less), lambda a, b: F.concat(a, F.lit(" "), b))
+    found = split.select("toxic", F.explode(F.array_distinct(F.concat("words", pairs))).alias("text"))
+    counts = found.groupBy("text").agg(F.sum("toxic").cast("double").alias("bad"), F.count("*").cast("double").alias("n"))
+    counts = keep(counts.where((F.col("n") >= 3) | ~F.contains("text", F.lit(" "))), "toxicity")
     telling = (F.col("bad") - share * F.col("n")) / F.sqrt(share * F.col("n") + 0.5)
     toxic = counts.where((telling > 3) & (F.col("bad") >= 3) & (F.col("bad") > 0.7 * F.col("n")))
     clean = counts.where((F.col("n") > F.col("bad")) & (telling <= 3))
     table = {r["text"]: (1.0, r["bad"]) for r in toxic.orderBy(telling.desc(), "text").limit(words).collect()}
-    marks = _vectors([*list(table)[: landmarks // 2], *(r["text"] for r in clean.orderBy(F.desc("n"), "text").limit(landmarks // 2).collect())])
+    worst = list(table)[: landmarks // 2]
+    table = {x: (1.0, table[w][1]) for w in worst if " " not in w for x in _spoilt(w)} | table
+    marks = _vectors([*worst, *(r["text"] for r in clean.orderBy(F.desc("n"), "text").limit(landmarks // 2).collect())])
     value, vector = np.linalg.eigh((marks @ marks.T).astype(float))
     root = vector[:, value > 1e-3] / np.sqrt(value[value > 1e-3])
     held = np.flatnonzero(marks.any(0))  # a few of all subsequences
