@@ -2,20 +2,22 @@
 
 Prefix polynomials over the characters of a text give the fingerprint of any
 run of words in one step. A first scan counts single words and word pairs in
-small cells and keeps the cells that reach the wanted frequency. A second scan
-counts all phrases that can be frequent: their fingerprints are summed up
-together with a pointer to a document that holds the phrase. Only frequent
+small cells and keeps the cells that reach the wanted frequency, a second one
+does so for longer phrases of such pairs. The last scan counts what is left:
+fingerprints are summed up together with a pointer to a document that holds the
+phrase. Only frequent
 phrases are then read from those documents, and scored by how often their
 parts occur without each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,31 +80,49 @@ class Phrases:
         a, b = self._from[first], self._to[first + size - 1]
         return mix((self._sums[which][b] - self._sums[which][a]) * self._back[which][a] + self._seeds[first])
 
-    def frequent(self, size: int, cells: np.ndarray) -> np.ndarray:
-        """Those ``runs`` whose words and word pairs may all be frequent."""
+    def cells(self, first: np.ndarray, size: int) -> np.ndarray:
+        """The upper 32 bits of the fingerprints."""
+        return (self.prints(first, size) >> np.uint64(32)).astype(np.int64)
+
+    def of_pairs(self, size: int, cells: np.ndarray) -> np.ndarray:
+        """Those ``runs`` whose word pairs are all in ``cells``."""
         first = self.runs(size)
-        for k in range(max(1, size - 1)):
-            first = first[may_hold(cells, (self.prints(first + k, min(size, 2)) >> np.uint64(32)).astype(np.int64))]
+        for k in range(size - 1):
+            first = first[may_hold(cells, self.cells(first + k, 2))]
         return first
 
 
-def frequent_cells(docs: DataFrame, least: int) -> DataFrame:
-    """Cells (``cell``: 32 bits of the fingerprint) of words and word pairs that occur ``least`` times or more.
+def frequent_cells(docs: DataFrame, sizes: Sequence[int], least: int, pairs: Broadcast | None = None) -> DataFrame:
+    """Cells (``cell``: 32 bits of the fingerprint) of phrases that occur ``least`` times or more.
 
-    A task sends its counts in packed arrays. Each range of cells is summed up in one array of
-    fixed size, so memory does not grow with the text.
+    Phrases have one of ``sizes`` words, and only word pairs in the bit filter
+    ``pairs`` if it is given. Tasks send their counts in packed arrays. Each
+    range of cells is summed up in one array of fixed size, so memory does not
+    grow with the text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def packed() -> pa.RecordBatch:
+            cells, n = _summed(held)
+            ends = np.searchsorted(cells, np.arange(1, RANGES, dtype=np.uint32) << 24)
+            columns = [pa.array([x.tobytes() for x in np.split(y, ends)], pa.binary()) for y in (cells, np.minimum(n, least).astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *columns], ["range", "cells", "n"])
+
         for batch in batches:
             for part in texts(batch.column("text"), SLICE):
                 found = Phrases(part, batch.column("seed").to_numpy()[part.first : part.first + len(part)])
-                cells = np.concatenate([found.prints(found.runs(size), size) >> np.uint64(32) for size in (1, 2)]).astype(np.uint32)
-                cells, n = np.unique(cells, return_counts=True)
-                n = np.minimum(n, least).astype(np.uint32)
-                ends = np.searchsorted(cells, np.arange(1, RANGES, dtype=np.uint32) << 24)
-                packed = [pa.array([x.tobytes() for x in np.split(y, ends)], pa.binary()) for y in (cells, n)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *packed], ["range", "cells", "n"])
+                for size in sizes:
+                    cells = found.cells(found.runs(size) if pairs is None else found.of_pairs(size, pairs.value), size).astype(np.uint32)
+                    held.append(np.unique(cells, return_counts=True))
+                if sum(len(x[0]) for x in held) > 4 * HELD:
+                    held = [_summed(held)]
+                    if len(held[0][0]) > 2 * HELD:
+                        yield packed()
+                        held = []
+        if held:
+            yield packed()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sums = -1, np.zeros(1 << 24, np.uint32)
@@ -126,6 +146,15 @@ def frequent_cells(docs: DataFrame, least: int) -> DataFrame:
     return counts.repartition("range").sortWithinPartitions("range").mapInArrow(add, "cell long")
 
 
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts (cells, n) of several slices as one."""
+    cells, n = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(cells, kind="stable")
+    cells, n = cells[order], n[order]
+    at = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])) if len(cells) else order
+    return cells[at], np.add.reduceat(n, at) if len(at) else n
+
+
 def _merged(columns: list[np.ndarray]) -> list[np.ndarray]:
     """Rows (print, check, n, doc) with equal fingerprints as one: the sum of n, the least doc."""
     order = np.argsort(columns[0], kind="stable")
@@ -143,7 +172,10 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
     """
     docs = docs.select("kind", "text", F.xxhash64("kind").alias("seed"), F.xxhash64("kind", "text").alias("doc")).where("text is not null")
     spark = docs.sparkSession
-    cells = spark.sparkContext.broadcast(bit_filter(frequent_cells(docs, least), "cell"))
+    cells = bit_filter(frequent_cells(docs, (1, 2), least), "cell")
+    if longest > 2:
+        cells |= bit_filter(frequent_cells(docs, range(3, longest + 1), least, spark.sparkContext.broadcast(cells)), "cell")
+    shared = spark.sparkContext.broadcast(cells)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
@@ -159,7 +191,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
             for part in texts(batch.column("text"), SLICE):
                 found = Phrases(part, seed[part.first : part.first + len(part)])
                 for size in range(1, longest + 1):
-                    first = found.frequent(size, cells.value)
+                    first = found.of_pairs(size, shared.value) if size > 2 else found.runs(size)
+                    first = first[may_hold(shared.value, found.cells(first, size))]
                     held.append(_merged([found.prints(first, size), found.prints(first, size, 1), np.ones(len(first), np.int64), doc[part.first + found.text[first]]]))
                 if sum(len(x[0]) for x in held) > 2 * HELD:
                     held = [gathered()]
