@@ -30,7 +30,7 @@ BREAKS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 #: Words of a text in Spark's own pattern.
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 #: Bytes scanned at a time, and phrases that a task gathers before it passes them on.
-SLICE, HELD = 2 << 20, 1 << 20
+SLICE, HELD = 1 << 20, 1 << 20
 #: Ranges of 2^24 cells each, in which the first scan counts.
 RANGES = 256
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -107,15 +107,18 @@ def frequent_cells(docs: DataFrame, sizes: Sequence[int], least: int, pairs: Bro
         def packed() -> pa.RecordBatch:
             cells, n = _summed(held)
             ends = np.searchsorted(cells, np.arange(1, RANGES, dtype=np.uint32) << 24)
-            columns = [pa.array([x.tobytes() for x in np.split(y, ends)], pa.binary()) for y in (cells, np.minimum(n, least).astype(np.uint32))]
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *columns], ["range", "cells", "n"])
+            # Sorted cells share their upper bytes, which then take next to no room in a shuffle.
+            parts = (cells >> np.uint32(16)).astype(np.uint8), cells.astype(np.uint16), np.minimum(n, least).astype(np.uint32)
+            columns = [pa.array([x.tobytes() for x in np.split(y, ends)], pa.binary()) for y in parts]
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *columns], ["range", "high", "low", "n"])
 
         for batch in batches:
             for part in texts(batch.column("text"), SLICE):
                 found = Phrases(part, batch.column("seed").to_numpy()[part.first : part.first + len(part)])
                 for size in sizes:
                     cells = found.cells(found.runs(size) if pairs is None else found.of_pairs(size, pairs.value), size).astype(np.uint32)
-                    held.append(np.unique(cells, return_counts=True))
+                    cells, n = np.unique(cells, return_counts=True)
+                    held.append((cells, n.astype(np.int32)))
                 if sum(len(x[0]) for x in held) > 4 * HELD:
                     held = [_summed(held)]
                     if len(held[0][0]) > 2 * HELD:
@@ -131,18 +134,18 @@ def frequent_cells(docs: DataFrame, sizes: Sequence[int], least: int, pairs: Bro
             return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(sums >= least) + (current << 24))], ["cell"])
 
         for batch in batches:
-            for at, cells, n in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            for at, high, low, n in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if at != current:
                     if current >= 0:
                         yield full()
                     current = at
                     sums[:] = 0
-                place = np.frombuffer(cells, np.uint32) & np.uint32(0xFFFFFF)
+                place = np.frombuffer(high, np.uint8).astype(np.int64) << 16 | np.frombuffer(low, np.uint16)
                 sums[place] = np.minimum(sums[place] + np.frombuffer(n, np.uint32), least)
         if current >= 0:
             yield full()
 
-    counts = docs.select("text", "seed").mapInArrow(count, "range int, cells binary, n binary")
+    counts = docs.select("text", "seed").mapInArrow(count, "range int, high binary, low binary, n binary")
     return counts.repartition("range").sortWithinPartitions("range").mapInArrow(add, "cell long")
 
 
@@ -152,7 +155,7 @@ def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     order = np.argsort(cells, kind="stable")
     cells, n = cells[order], n[order]
     at = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])) if len(cells) else order
-    return cells[at], np.add.reduceat(n, at) if len(at) else n
+    return cells[at], np.add.reduceat(n, at, dtype=n.dtype) if len(at) else n
 
 
 def _merged(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -160,7 +163,7 @@ def _merged(columns: list[np.ndarray]) -> list[np.ndarray]:
     order = np.argsort(columns[0], kind="stable")
     key, check, n, doc = (x[order] for x in columns)
     at = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (check[1:] != check[:-1])])) if len(key) else order
-    return [key[at], check[at], np.add.reduceat(n, at), np.minimum.reduceat(doc, at)] if len(key) else columns
+    return [key[at], check[at], np.add.reduceat(n, at, dtype=n.dtype), np.minimum.reduceat(doc, at)] if len(key) else columns
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -170,7 +173,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
     (their number) and n. Phrases whose first fingerprints are equal are told
     apart by a second one.
     """
-    docs = docs.select("kind", "text", F.xxhash64("kind").alias("seed"), F.xxhash64("kind", "text").alias("doc")).where("text is not null")
+    docs = docs.select("kind", "text", F.xxhash64("kind").alias("seed"), F.hash("kind", "text").alias("doc")).where("text is not null")
     spark = docs.sparkSession
     cells = bit_filter(frequent_cells(docs, (1, 2), least), "cell")
     if longest > 2:
@@ -184,7 +187,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
             return _merged([np.concatenate(x) for x in zip(*held, strict=True)])
 
         def out(columns: list[np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["print", "check", "n", "doc"])
+            return pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(columns[1].view(np.int64)), *map(pa.array, columns[2:])], ["print", "check", "n", "doc"])
 
         for batch in batches:
             doc, seed = batch.column("doc").to_numpy(), batch.column("seed").to_numpy()
@@ -193,7 +196,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
                 for size in range(1, longest + 1):
                     first = found.of_pairs(size, shared.value) if size > 2 else found.runs(size)
                     first = first[may_hold(shared.value, found.cells(first, size))]
-                    held.append(_merged([found.prints(first, size), found.prints(first, size, 1), np.ones(len(first), np.int64), doc[part.first + found.text[first]]]))
+                    held.append(_merged([found.prints(first, size), found.prints(first, size, 1), np.ones(len(first), np.int32), doc[part.first + found.text[first]]]))
                 if sum(len(x[0]) for x in held) > 2 * HELD:
                     held = [gathered()]
                     if len(held[0][0]) > HELD:
@@ -202,7 +205,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
         if held:
             yield out(gathered())
 
-    counts = docs.select("text", "seed", "doc").mapInArrow(count, "print long, check long, n long, doc long")
+    counts = docs.select("text", "seed", "doc").mapInArrow(count, "print long, check long, n int, doc int")
     counts = keep(counts.groupBy("print", "check").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= least), "phrases")
 
     pointed = spark.sparkContext.broadcast(bit_filter(counts, "doc"))
