@@ -20,6 +20,8 @@ TABLES = [
     "economic_indicators",
     "event_weights",
     "appeals",
+    "indicator_releases",
+    "planned_events",
 ]
 
 

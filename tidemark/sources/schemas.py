@@ -72,6 +72,22 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "event_weights": _struct(("event_name", _TEXT), ("weight", _BIGINT)),
     "appeals": _struct(("date", _DATE), ("quantity", _BIGINT)),
+    # One published value of an indicator; revisions have higher release ids.
+    "indicator_releases": _struct(
+        ("release_id", _BIGINT),
+        ("indicator", _TEXT),
+        ("month", _DATE),
+        ("released", _DATE),
+        ("value", _DOUBLE),
+    ),
+    # One entry about a planned event; the entry with the highest id holds.
+    "planned_events": _struct(
+        ("entry_id", _BIGINT),
+        ("plan_id", _BIGINT),
+        ("event_name", _TEXT),
+        ("planned_ts", _TS),
+        ("entered_ts", _TS),
+    ),
 }
 
 # The seven monthly indicator columns, in feed order.
