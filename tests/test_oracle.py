@@ -47,6 +47,7 @@ CASES = [
     for name in [
         "event_reach_monthly",
         "event_reach_row_lag",
+        "event_reach_by_name",
         "lagged_indicators",
         "feature_table",
         "covariate_correlations",

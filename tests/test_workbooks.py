@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 from pyspark.sql import types as T
 
-from tidemark.sources.workbooks import column_number, parse_workbook, read_workbooks
+from tidemark.sources.workbooks import column_number, parse_workbook, read_workbooks, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 DOC_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -101,3 +102,20 @@ def test_read_folder_of_workbooks(spark, tmp_path):
     want = sorted([row for row in EXPECTED for _ in range(3)], key=lambda r: (r[5], str(r[0])))
     assert got == want
     assert df.select("source_file").distinct().count() == 3
+
+
+def test_memory_does_not_grow_with_the_sheet():
+    peaks = []
+    for n in (2_000, 40_000):
+        rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, n + 1))
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("xl/workbook.xml", BOOK)
+            z.writestr("xl/_rels/workbook.xml.rels", RELS)
+            z.writestr("xl/worksheets/plan.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+        data = buf.getvalue()
+        tracemalloc.start()
+        assert sum(1 for _ in sheet_rows(data)) == n
+        peaks.append(tracemalloc.get_traced_memory()[1] - len(data))
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]

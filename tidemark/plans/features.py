@@ -190,20 +190,33 @@ def event_reach_row_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_lag(monthly, "concert_reach", 1, "lag1_row_reach").select("month", "concert_reach", "lag1_row_reach")
 
 
-def event_reach_pivot(spark: SparkSession, data_dir: str, max_names: int = 1000) -> DataFrame:
+def reach_by_name(weighted: DataFrame) -> DataFrame:
+    """Events and summed audience per month and event name, weighted or not."""
+    return weighted.groupBy("month", "event_name").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("weight").cast("bigint").alias("total_weight"), F.bool_or("matched").alias("matched")
+    )
+
+
+def event_reach_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly events and audience of every event name, one row each: the long
+    form of ``event_reach_pivot`` for any number of names.
+
+    Names without an audience weight have ``matched`` false and audience 0; events without a name are one group.
+    """
+    t = Tables(spark, data_dir)
+    return reach_by_name(weighted_events(t.outreach_events, t.event_weights))
+
+
+def event_reach_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide monthly table: one summed audience-weight column per weighted
     event name (0 when the name had no event that month), plus the number of
     events whose name has no weight, the total and the log reach.
 
-    The columns come from the weight lookup, a small table; its size is
-    checked before its names become columns.
+    The columns come from the weight lookup. Names without a weight, which may
+    differ from others in case only, are rows of ``event_reach_by_name``.
     """
     t = Tables(spark, data_dir)
-    names_df = t.event_weights.select("event_name").distinct()
-    names = [r.event_name for r in names_df.limit(max_names + 1).collect()]
-    if len(names) > max_names:
-        raise ValueError(f"more than {max_names} weighted event names; pivot would be too wide")
-    names = sorted(names)
+    names = sorted(r.event_name for r in t.event_weights.select("event_name").distinct().collect())
     weighted = weighted_events(t.outreach_events, t.event_weights)
     wide = weighted.filter(F.col("matched")).groupBy("month").pivot("event_name", names).agg(F.sum("weight"))
     totals = weighted.groupBy("month").agg(

@@ -200,3 +200,10 @@ SELECT source, covariate, CAST(count(*) AS BIGINT) AS n,
        END AS r
 FROM long GROUP BY 1, 2
 """
+
+EVENT_REACH_BY_NAME_SQL = """
+SELECT CAST(date_trunc('month', e.event_ts) AS DATE) AS month, e.event_name, count(*) AS events,
+       CAST(coalesce(sum(w.weight), 0) AS BIGINT) AS total_weight, count(w.event_name) > 0 AS matched
+FROM outreach_events e LEFT JOIN event_weights w ON e.event_name = w.event_name
+WHERE e.event_ts IS NOT NULL GROUP BY 1, 2
+"""

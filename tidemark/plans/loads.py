@@ -135,6 +135,17 @@ def ingest_event_workbooks(spark: SparkSession, workbook_dir: str) -> DataFrame:
     return write_table(typed, f"{out}/result", partition_by=["month"])
 
 
+def ingest_indicator_workbooks(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Monthly economic indicators from a folder of spreadsheet workbooks.
+
+    Columns are found by their header, whatever their order; an empty cell is
+    NULL. The result is written as one table with the schema of the feed.
+    """
+    schema = SCHEMAS["economic_indicators"]
+    rows = read_workbooks(spark, workbook_dir, schema).select(*schema.fieldNames())
+    return write_table(rows, f"{run_dir(spark, 'ingest_indicator_workbooks')}/result", small=True)
+
+
 # ------------------------------------------------------------- indicators
 
 

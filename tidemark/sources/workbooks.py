@@ -104,7 +104,12 @@ def sheet_rows(data: bytes, sheet: int = 0) -> Iterator[tuple[int, dict[int, obj
         with z.open(_sheet_path(z, sheet)) as f:
             row_tag, cell_tag = _tag("row"), _tag("c")
             auto = 0
-            for _, el in ET.iterparse(f):
+            parents: list[ET.Element] = []
+            for event, el in ET.iterparse(f, events=("start", "end")):
+                if event == "start":
+                    parents.append(el)
+                    continue
+                parents.pop()
                 if el.tag != row_tag:
                     continue
                 auto = int(el.get("r", auto + 1))
@@ -117,7 +122,7 @@ def sheet_rows(data: bytes, sheet: int = 0) -> Iterator[tuple[int, dict[int, obj
                     if value is not None and value != "":
                         cells[col] = value
                 yield auto, cells
-                el.clear()
+                parents[-1].clear()  # rows that were read do not stay in memory
 
 
 def normalize_name(name: str) -> str:
