@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import oracle
-from tidemark.plans import lifecycle, lifecycle_sql, refresh
+from tidemark.plans import features_sql, lifecycle, lifecycle_sql, loads, loads_sql, refresh
 from tidemark.sources.tables import Tables
 from tidemark.sources.versioned import VersionedTable
 from tidemark.streaming import monthly
@@ -96,3 +97,35 @@ def test_stream_discontinuations_restart_counts_each_row_once(spark, sf001):
     run()
     run()
     oracle.assert_same(table.read("counts").select("month", "discontinues"), sf001, lifecycle_sql.MONTHLY_DISCONTINUATIONS_SQL)
+
+
+JOBS = [
+    (refresh.refresh_monthly_acquisitions, lifecycle_sql.MONTHLY_ACQUISITIONS_SQL),
+    (refresh.refresh_monthly_discontinuations, lifecycle_sql.MONTHLY_DISCONTINUATIONS_SQL),
+    (monthly.stream_monthly_acquisitions, lifecycle_sql.MONTHLY_ACQUISITIONS_SQL),
+    (monthly.stream_monthly_discontinuations, lifecycle_sql.MONTHLY_DISCONTINUATIONS_SQL),
+    (monthly.stream_event_reach, features_sql.EVENT_REACH_MONTHLY_SQL),
+]
+
+
+@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_running_a_job_twice_on_one_folder_changes_nothing(spark, sf0001, job, sql):
+    folder = _scratch()
+    for _ in range(2):
+        oracle.assert_same(job(spark, sf0001, folder=folder), sf0001, sql)
+
+
+def test_a_merge_adds_only_changed_rows(spark, sf001):
+    folder = _scratch()
+    refresh.refresh_monthly_acquisitions(spark, sf001, folder=folder)
+    first, second = VersionedTable(spark, folder).latest().paths("state")
+    orders = spark.read.parquet(second)
+    assert 0 < orders.count() == orders.select("standing_order_id").distinct().count()
+    assert spark.read.parquet(first).join(orders, ["standing_order_id", "fact_id"]).count() == 0
+
+
+def test_a_second_export_replaces_the_first(spark, sf001, sf0001):
+    folder = _scratch()
+    loads.export_net_growth_csv(spark, sf001, folder)
+    loads.export_net_growth_csv(spark, sf0001, folder)
+    oracle.assert_same(loads.exported_net_growth(spark, folder), sf0001, loads_sql.EXPORT_NET_GROWTH_CSV_SQL)

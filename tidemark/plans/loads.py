@@ -12,6 +12,8 @@ into one file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ from tidemark.session import run_dir
 from tidemark.sources.files import read_csv, write_csv
 from tidemark.sources.schemas import INDICATORS, SCHEMAS
 from tidemark.sources.tables import Tables, write_table
+from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workbooks import read_workbooks
 
 QUARANTINE_REASON = "reason"
@@ -210,11 +213,22 @@ NET_GROWTH_SCHEMA = T.StructType(
 )
 
 
-def export_net_growth_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_net_growth_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write monthly net growth as one CSV folder with a header row; return
-    the rows read back with the same schema."""
-    net = lifecycle.net_growth_table(Tables(spark, data_dir))
-    path = f"{run_dir(spark, 'export_net_growth_csv')}/net_growth_csv"
-    write_csv(net.orderBy("month"), path)
-    return read_csv(spark, path, NET_GROWTH_SCHEMA)
+    the rows read back with the same schema.
+
+    ``folder`` keeps the exports and a log that names the current one (default:
+    a new folder). A later export replaces the one before for all who read
+    through the log: see ``exported_net_growth``.
+    """
+    table = VersionedTable(spark, folder or run_dir(spark, "export_net_growth_csv"))
+    name = uuid.uuid4().hex
+    path = f"{table.root}/{name}/net_growth_csv"
+    write_csv(lifecycle.net_growth_table(Tables(spark, data_dir)).orderBy("month"), path)
+    table.commit(name, {"net_growth_csv": path})
+    return exported_net_growth(spark, table.root)
+
 
+def exported_net_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The current export in ``folder``."""
+    return read_csv(spark, VersionedTable(spark, folder).latest().parts["net_growth_csv"], NET_GROWTH_SCHEMA)
