@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read
+from tidemark.llm.tables import keep, read
 from tidemark.llm.tokens import encoded, tokenizer_file
 
 #: Lengths summed up by one task.
@@ -74,4 +74,4 @@ def quantile(totals: DataFrame, share: float) -> DataFrame:
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded lengths of all documents, end token included, with the totals for every context limit."""
     docs = read(spark, data_dir, "documents")
-    return with_totals(encoded_lengths(docs, tokenizer_file("byte_bpe_50k.json")))
+    return with_totals(keep(encoded_lengths(docs, tokenizer_file("byte_bpe_50k.json")), "lengths"))

@@ -1,25 +1,37 @@
 """Encoding texts with a tokenizer file, many texts of one task at a time.
 
-Text repeats its words, and a tokenizer works on each word alone, so every
-Python worker remembers the ids of the words it has met. Its memory is bounded:
-words not met for a while are forgotten.
+A tokenizer first cuts a text into words, numbers, punctuation and blanks, and
+then works on each piece alone. So a text is cut the same way here, and every
+Python worker remembers the ids of the pieces it has met. Its memory is bounded:
+pieces not met for a while are forgotten.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise, repeat
+from itertools import accumulate, chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from tidemark.llm.flat import texts
 
-#: A blank before a space: there a tokenizer may join blanks, so such a text is encoded as a whole.
-_JOINED = re.compile(r"\s ")
+#: Letters and numbers among the characters that are cut here.
+LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼½¾"
+#: Any other character. Texts with one are encoded as a whole, as normalising may join or change such characters.
+OTHERS = re.compile("[^\x00-\x1b\x20-\x84\x86-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
+#: Pieces of a text, by the pattern of the tokenizer file. The first is that of byte-level files, where blanks are
+#: pieces too; the second belongs to files that lower-case texts and drop blanks.
+CUTS = {
+    "ByteLevel": re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+"),
+    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+": re.compile(
+        rf"'[sS]|'[tT]|'[rR][eE]|'[vV][eE]|'[mM]|'[lL][lL]|'[dD]|[{LETTERS}]+|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+"
+    ),
+}
 _REMEMBERED = 400_000
 
 
@@ -28,27 +40,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _parts(word: str) -> tuple[str, ...] | None:
-    """A line break between two words, and a full stop or comma after a letter, are tokens of their own."""
-    if "\n" in word:
-        left, _, right = word.partition("\n")
-        return (left, "\n", right) if left and right and not left[-1].isspace() and not right[0].isspace() else None
-    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else None
+def _cut_of(path: str) -> re.Pattern | None:
+    """The pattern of ``CUTS`` that a tokenizer file cuts texts by, if any."""
+    with open(path, encoding="utf-8") as file:
+        first = json.load(file)["pre_tokenizer"] or {}
+    if first.get("type") == "Sequence":
+        first = first["pretokenizers"][0]
+    return CUTS.get(first.get("pattern", {}).get("Regex") or (first.get("type") if first.get("use_regex") and not first.get("add_prefix_space") else None))
 
 
 class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
+    """Ids of texts as little-endian unsigned 32-bit integers, without added special tokens.
 
-    For tokenizers that never join what stands before a space with the space,
-    as byte-level and word-end vocabularies do. Strings of special tokens in a
-    text are ordinary text. No special tokens are added.
+    They equal those of the tokenizer's own ``encode``. Strings of special
+    tokens within a text get their ids.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.cut = _cut_of(path)
+        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([OTHERS.pattern, *special]))
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -58,34 +72,19 @@ class Encoder:
         ends = [0, *accumulate(4 * len(x) for x in found)]
         return [raw[i:j] for i, j in pairwise(ends)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Add ``words`` to the remembered ones, by their parts where these are words of their own."""
-        joined, alone = [], set()
-        while words:
-            more: set[str] = set()
-            for word in words:
-                if word in self.older:
-                    self.recent[word] = self.older[word]
-                elif parts := _parts(word):
-                    joined.append((word, parts))
-                    more.update(parts)
-                else:
-                    alone.add(word)
-            words = more - self.recent.keys() - alone
-        new = list(alone)
+    def _learn(self, pieces: set[str]) -> None:
+        known = pieces & self.older.keys()
+        self.recent.update((x, self.older[x]) for x in known)
+        new = list(pieces - known)
         for lo in range(0, len(new), 5000):
             self.recent.update(zip(new[lo : lo + 5000], self._ids(new[lo : lo + 5000]), strict=True))
-        for word, parts in reversed(joined):
-            self.recent[word] = b"".join(map(self.recent.__getitem__, parts))
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text of ``batch``."""
         if len(self.recent) > _REMEMBERED:
             self.recent, self.older = {}, self.recent
-        split = [None if _JOINED.search(x) else x.split(" ") for x in batch]
-        # The first word has no space before it, each other one has.
-        pieces = [x and x[:1] + list(map(str.__add__, repeat(" "), x[1:])) for x in split]
-        self._learn(set().union(*filter(None, pieces)) - self.recent.keys())
+        pieces = [None if self.cut is None or self.whole.search(x) else self.cut.findall(x) for x in batch]
+        self._learn(set(filterfalse(self.recent.__contains__, chain.from_iterable(filter(None, pieces)))))
         get = self.recent.__getitem__
         return [self._ids([text])[0] if own is None else b"".join(map(get, own)) for text, own in zip(batch, pieces, strict=True)]
 
