@@ -11,9 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ CUTS = {
         rf"'[sS]|'[tT]|'[rR][eE]|'[vV][eE]|'[mM]|'[lL][lL]|'[dD]|[{LETTERS}]+|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+"
     ),
 }
-_REMEMBERED = 400_000
+_REMEMBERED = 600_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,6 +48,17 @@ def _cut_of(path: str) -> re.Pattern | None:
     return CUTS.get(first.get("pattern", {}).get("Regex") or (first.get("type") if first.get("use_regex") and not first.get("add_prefix_space") else None))
 
 
+class _Pieces(dict[str, bytes]):
+    """Ids of pieces; new ones are taken from ``older``, or else made."""
+
+    def __init__(self, make: Callable[[str], bytes], older: dict[str, bytes]) -> None:
+        self.make, self.older = make, older
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.older.get(piece) or self.make(piece)
+        return ids
+
+
 class Encoder:
     """Ids of texts as little-endian unsigned 32-bit integers, without added special tokens.
 
@@ -63,30 +73,17 @@ class Encoder:
         self.cut = _cut_of(path)
         special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([OTHERS.pattern, *special]))
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids(self, strings: list[str]) -> list[bytes]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        raw = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        ends = [0, *accumulate(4 * len(x) for x in found)]
-        return [raw[i:j] for i, j in pairwise(ends)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        known = pieces & self.older.keys()
-        self.recent.update((x, self.older[x]) for x in known)
-        new = list(pieces - known)
-        for lo in range(0, len(new), 5000):
-            self.recent.update(zip(new[lo : lo + 5000], self._ids(new[lo : lo + 5000]), strict=True))
+        self.recent = _Pieces(self._ids, {})
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text of ``batch``."""
         if len(self.recent) > _REMEMBERED:
-            self.recent, self.older = {}, self.recent
-        pieces = [None if self.cut is None or self.whole.search(x) else self.cut.findall(x) for x in batch]
-        self._learn(set(filterfalse(self.recent.__contains__, chain.from_iterable(filter(None, pieces)))))
+            self.recent = _Pieces(self._ids, dict(self.recent))
         get = self.recent.__getitem__
-        return [self._ids([text])[0] if own is None else b"".join(map(get, own)) for text, own in zip(batch, pieces, strict=True)]
+        return [self._ids(x) if self.cut is None or self.whole.search(x) else b"".join(map(get, self.cut.findall(x))) for x in batch]
 
 
 @lru_cache(maxsize=2)
