@@ -91,14 +91,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     with the blanks between them. Columns text, source and doc_id must exist;
     others are kept as they are. No documents give no rows.
     """
-    sized = docs.withColumn("_words", word_count(F.col("text")))
+    sized = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"), word_count(F.col("text")).alias("_words"))
     mixed = take(sized, "_words", [F.col("doc_id"), F.xxhash64("text")], weights, most)
     whole, part = F.floor(F.col("taken") / F.col("_words")), F.col("taken") % F.col("_words")
     mixed = mixed.where("taken > 0").withColumn("_copy", F.explode(F.expr("sequence(0L, (taken - 1) div _words)")))
     pieces = F.split(F.ltrim(F.col("text")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = F.array_join(F.slice(pieces, 1, part.cast("int")), "")
     text = F.when(F.col("_copy") < whole, F.col("text")).otherwise(F.rtrim(cut))
-    return mixed.withColumn("text", text).select(*docs.columns)
+    return mixed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def mixing_sources(spark: SparkSession, data_dir: str) -> DataFrame:

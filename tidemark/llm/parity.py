@@ -167,9 +167,10 @@ def one_of_each_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     """
     groups = near_duplicates(docs, k, percent)
     kept = groups.where("n_shingles = 0 or doc_id <=> component_id").select("doc_id", (F.col("n_shingles") == 0).alias("_blank")).distinct()
-    rows = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    rows = rows.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return rows.withColumn("_copy", F.row_number().over(same)).where("_blank or _copy = 1").select(*docs.columns)
+    return rows.withColumn("_copy", F.row_number().over(same)).where("_blank or _copy = 1").select("row.*")
 
 
 def parity_sketch_join(spark: SparkSession, data_dir: str) -> DataFrame:
