@@ -23,6 +23,10 @@ from tidemark.llm.tables import keep
 
 #: Members of one bucket that one task compares at a time.
 BLOCK = 4096
+#: Keys that a task looks through at a time, about.
+RANGE = 1 << 20
+#: Buckets of up to so many members are compared many at a time, in steps of so many 64-bit words.
+FEW, STEP = 32, 1 << 19
 
 
 def repeated_keys(lists: DataFrame) -> DataFrame:
@@ -32,9 +36,11 @@ def repeated_keys(lists: DataFrame) -> DataFrame:
     node, so they are compared before they become rows: each batch sends its
     keys in packed arrays to the range of hashes that they belong to. A batch
     sends no more than two nodes of a key there. It knows already that the key
-    is shared, so the others are dealt out evenly and pass as they are.
+    is shared, so the others are dealt out evenly and pass as they are. There
+    are as many ranges as the number of keys asks for, and a task holds one.
     """
-    ranges = 4 * int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = lists.agg(F.sum(F.size("keys"))).first()[0] or 0
+    ranges = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,18 +61,20 @@ def repeated_keys(lists: DataFrame) -> DataFrame:
             at = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             ends = np.append(at, len(place)).tolist()
             packed = [pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary()) for x in (key, node, band)]
-            yield pa.RecordBatch.from_arrays([pa.array(place[at] >> 1), pa.array((place[at] & 1).astype(bool)), *packed], ["range", "known", "key", "node", "band"])
+            yield pa.RecordBatch.from_arrays([pa.array(place[at]), *packed], ["place", "key", "node", "band"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[bytes, ...]] = []
+        now = None
         for batch in batches:
-            known = batch.column("known").to_pylist()
-            rows = list(zip(*(batch.column(x).to_pylist() for x in ("key", "node", "band")), strict=True))
-            held += [row for row, is_known in zip(rows, known, strict=True) if not is_known]
-            if any(known):
-                yield unpack([row for row, is_known in zip(rows, known, strict=True) if is_known], every=True)
+            for place, *row in zip(*(batch.column(x).to_pylist() for x in ("place", "key", "node", "band")), strict=True):
+                if held and place != now:
+                    yield unpack(held, every=bool(now & 1))
+                    held = []
+                now = place
+                held.append(row)
         if held:
-            yield unpack(held, every=False)
+            yield unpack(held, every=bool(now & 1))
 
     def unpack(rows: list[tuple[bytes, ...]], every: bool) -> pa.RecordBatch:
         key, node, band = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*rows, strict=True), (np.int64, np.int64, np.uint8), strict=True))
@@ -79,8 +87,8 @@ def repeated_keys(lists: DataFrame) -> DataFrame:
             key, node, band = key[use], node[use], band[use]
         return pa.RecordBatch.from_arrays([pa.array(key), pa.array(node), pa.array(band.astype(np.int32))], ["key", "node", "band"])
 
-    sent = lists.select("node", "band", "keys").mapInArrow(send, "range long, known boolean, key binary, node binary, band binary")
-    return sent.repartition("range").mapInArrow(compare, "key long, node long, band int")
+    sent = lists.select("node", "band", "keys").mapInArrow(send, "place long, key binary, node binary, band binary")
+    return sent.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "key long, node long, band int")
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
@@ -122,6 +130,26 @@ def _pairs(bits: list[bytes], size: np.ndarray, part: np.ndarray, limit: Callabl
             part[part == part[j]] = part[i]
 
 
+def _few(bits: pa.Array, size: np.ndarray, part: np.ndarray, first: np.ndarray, n: int, limit: Callable) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Near pairs of different parts in the buckets that begin at rows ``first`` and have ``n`` members each: bucket, i, j."""
+    _, ends, data = bits.buffers()
+    at = np.frombuffer(ends, np.int32)[bits.offset : bits.offset + len(bits) + 1] // 8
+    table = np.frombuffer(data, np.uint64, int(at[-1]))
+    width = np.diff(at)[first]
+    i, j = np.triu_indices(n, 1)
+    for words in np.unique(width).tolist():
+        alike = np.flatnonzero(width == words)
+        step = max(1, STEP // (words * len(i)))
+        for lo in range(0, len(alike), step):
+            bucket = np.repeat(alike[lo : lo + step], len(i))
+            a, b = (np.add.outer(first[alike[lo : lo + step]], x).ravel() for x in (i, j))
+            other = part[a] != part[b]
+            bucket, a, b = bucket[other], a[other], b[other]
+            away = np.bitwise_count(table[at[a, None] + np.arange(words)] ^ table[at[b, None] + np.arange(words)]).sum(1, dtype=np.int64)
+            near = away <= limit(size[a], size[b])
+            yield bucket[near], a[near], b[near]
+
+
 def pairs(members: DataFrame, limit: Callable, every: bool) -> DataFrame:
     """Pairs (a, b) of nodes in one bucket whose sketches are at most ``limit(size, size)`` apart.
 
@@ -136,10 +164,22 @@ def pairs(members: DataFrame, limit: Callable, every: bool) -> DataFrame:
 
         def emit(table: pa.Table) -> pa.RecordBatch:
             key, node, size, part = (table.column(x).to_numpy() for x in ("key", "node", "size", "part"))
-            bits = table.column("bits").to_pylist()
-            edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])).tolist()
-            found = {(min(u, v), max(u, v)) for a, b in zip(edges, edges[1:], strict=False) if b - a > 1 for i, j in _pairs(bits[a:b], size[a:b], part[a:b], limit, every) for u, v in [(int(node[a + i]), int(node[a + j]))]}
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            bits = table.column("bits").combine_chunks()
+            edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+            first, n = edges[:-1], np.diff(edges)
+            rows = [np.zeros((2, 0), np.int64)]
+            left = first[n > FEW].tolist()
+            for count in np.unique(n[(n > 1) & (n <= FEW)]).tolist():
+                start = first[n == count]
+                for bucket, a, b in _few(bits, size, part, start, count, limit):
+                    whole = np.ones(len(a), bool) if every else np.bincount(bucket, minlength=len(start))[bucket] == 1
+                    rows.append(np.stack([a[whole], b[whole]]))
+                    left += start[np.unique(bucket[~whole])].tolist()
+            ends = dict(zip(first.tolist(), edges[1:].tolist(), strict=True))
+            more = [(a + i, a + j) for a in left for i, j in _pairs(bits[a : ends[a]].to_pylist(), size[a : ends[a]], part[a : ends[a]], limit, every)]
+            found = node[np.concatenate([*rows, np.array(more, np.int64).reshape(-1, 2).T], axis=1)]
+            found = np.unique(np.sort(found, axis=0), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tidemark.sources.tables import table_path
 BLANKS = r"[\x20\x09-\x0D]+"
 #: A word.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Spark's setting to remove the shuffle files of a query when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,11 +28,31 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then start from files that every executor can read: nothing is
-    computed twice, and a lost executor costs no earlier step.
+    computed twice, and a lost executor costs no earlier step. For the same
+    reason nobody needs the shuffle files of ``df`` again, and they go at once.
     """
-    path = f"{run_dir(df.sparkSession, job)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return keep_for_now(df, job)[0]
+
+
+def keep_for_now(df: DataFrame, job: str) -> tuple[DataFrame, Callable[[], None]]:
+    """``keep``, and a function that removes the files when nothing will read them any more."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+
+    def remove() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def bucket_of(column: str, out_of: int) -> Column:
