@@ -18,6 +18,8 @@ BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Bytes of text worked on at a time; the arrays made from them are small enough for a processor's cache.
+SLICE = 1 << 18
 _CHUNK = 1 << 20
 _rng = np.random.default_rng(20240607)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -45,7 +47,7 @@ class Texts:
         return len(self.offsets) - 1
 
 
-def texts(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Texts]:
+def texts(column: pa.Array, max_bytes: int = SLICE) -> Iterator[Texts]:
     """The rows of ``column`` in order, in slices of about ``max_bytes`` (one row at least).
 
     A null counts as an empty text.

@@ -157,7 +157,7 @@ def score_texts(docs: DataFrame, model: Model, *columns: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch.column(len(names) - 2), 1 << 20):
+            for part in texts(batch.column(len(names) - 2)):
                 margin = shared.value.margins(part.data, part.offsets[:-1])
                 kept = [batch.column(i).slice(part.first, len(part)) for i in range(len(names) - 2)]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(margin.astype(float)), pa.array(shared.value.probability(margin))], names)
@@ -220,8 +220,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, words: int =
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any others) that score below ``limit`` under a model of ``labels``."""
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return score_texts(rows, train(docs, labels), "row").where(F.col("score") < limit).select("row.*")
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        margins = [model.value.margins(part.data, part.offsets[:-1]) for part in texts(text)]
+        return pa.array(model.value.probability(np.concatenate([np.zeros(0), *margins])))
+
+    return docs.where(score("text") < limit)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
