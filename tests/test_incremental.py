@@ -3,14 +3,17 @@ reruns and restarts must not change the result."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import oracle
 from tidemark.plans import features_sql, lifecycle, lifecycle_sql, loads, loads_sql, refresh
-from tidemark.sources.tables import Tables
+from tidemark.sources.schemas import schema_of
+from tidemark.sources.tables import Tables, table_path
 from tidemark.sources.versioned import VersionedTable
 from tidemark.streaming import monthly
 
@@ -115,6 +118,37 @@ def test_running_a_job_twice_on_one_folder_changes_nothing(spark, sf0001, job, s
         oracle.assert_same(job(spark, sf0001, folder=folder), sf0001, sql)
 
 
+@pytest.fixture(scope="module")
+def in_folders(spark) -> str:
+    """Tables that are folders of several files; two orders start, one of them stops, and two events take place."""
+    day = dt.datetime(2015, 3, 9)
+    versions = [(i, i, i, i, i, 1, 1, 2, "No", None, day, day, day, day) for i in (1, 2)]
+    rows = {
+        "subscription_fact": [*versions, versions[0]],
+        "campaign_dim": [(1, "A", "Face to Face", None, 1)],
+        "budget_dim": [(1, None)],
+        "paid_status": [(1, "Yes"), (2, "Yes")],
+        "discontinuations": [(1, 1, day + dt.timedelta(40), day), (None, None, None, None)],
+        "order_revenue": [(1, Decimal(5)), (2, Decimal(5))],
+        "outreach_events": [("Fair", day), ("Fair", day), (None, None)],
+        "event_weights": [("Fair", 50)],
+    }
+    folder = _scratch()
+    for name, given in rows.items():
+        spark.createDataFrame(given, schema_of(name)).repartition(2).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "want"),
+    [
+        (monthly.stream_event_reach, [(dt.date(2015, 3, 1), 2, 100)]),
+    ],
+)
+def test_a_stream_reads_tables_of_several_files(spark, in_folders, job, want):
+    assert [tuple(r)[: len(want[0])] for r in job(spark, in_folders).collect()] == want
+
+
 def test_a_merge_adds_only_changed_rows(spark, sf001):
     folder = _scratch()
     refresh.refresh_monthly_acquisitions(spark, sf001, folder=folder)
