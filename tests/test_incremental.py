@@ -143,6 +143,7 @@ def in_folders(spark) -> str:
     ("job", "want"),
     [
         (monthly.stream_monthly_acquisitions, [(dt.date(2015, 3, 1), "Face to Face", 2)]),
+        (monthly.stream_monthly_discontinuations, [(dt.date(2015, 4, 1), 1)]),
         (monthly.stream_event_reach, [(dt.date(2015, 3, 1), 2, 100)]),
     ],
 )
