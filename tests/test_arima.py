@@ -174,3 +174,9 @@ def test_short_series_and_constant_covariate(spark):
     assert "flat" not in long.terms and "z" in long.terms
     assert len(long.terms) == len(long.estimates)
     assert long.test_months == [] and long.point == []
+
+
+def test_parameters_without_autocovariances_are_no_fit():
+    y = np.sin(np.arange(44.0))
+    order = arima.Order(0, 0, 0, 2, 0, 0, True)
+    assert arima._profile(y, np.ones((44, 1)), np.array([-30.0, -9.0]), order, 12) is None

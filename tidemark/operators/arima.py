@@ -190,9 +190,9 @@ class ArimaFit:
 def _profile(w: np.ndarray, Xw: np.ndarray, x: np.ndarray, o: Order, m: int):
     phi, theta = arma_coefficients(x, o, m)
     n = len(w)
-    g = arma_acvf(phi, theta, n)
     try:
-        L = np.linalg.cholesky(_toeplitz(g, n))
+        # So close to a unit root the autocovariances may have no solution.
+        L = np.linalg.cholesky(_toeplitz(arma_acvf(phi, theta, n), n))
     except np.linalg.LinAlgError:
         return None
     Z = np.linalg.solve(L, np.column_stack([w, Xw]) if Xw.size else w[:, None])
