@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import hmm, idfile, lengths, lines, mixing, packing, parity, quality, toxicity
+from tidemark.llm import buckets, hmm, idfile, lengths, lines, mixing, packing, parity, quality, toxicity
 from tidemark.llm.tokens import Encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, line string, score double, part int, taken long"
@@ -97,6 +97,17 @@ def test_repeated_lines_go(spark):
     assert found == {1: (f"{long}\nkeep me", 0), 2: ("---\nkeep me too", 1), 3: ("last", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_slices_of_large_tables_lose_no_link(spark, docs, monkeypatch):
+    def found():
+        groups = Counter(map(tuple, parity.near_duplicates(docs, 3, 80).collect()))
+        return groups, {tuple(sorted(r["lines"])) + (r["doc"],) for r in lines.repeated_lines(docs).collect()}
+
+    whole = found()
+    assert whole[1]
+    monkeypatch.setattr(buckets, "LARGE", 0)
+    assert found() == whole
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bitfilter import bit_filter, may_hold
-from tidemark.llm.buckets import linked, repeated_keys, shared_keys
+from tidemark.llm.buckets import keys_in_common, linked
 from tidemark.llm.flat import mix, shingle_sets, texts, words
 from tidemark.llm.tables import keep, read
 
@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     sets share a node, so copies are compared once. No documents give no rows.
     """
     made = keep(sketches(docs, k, percent), "near_duplicates")
-    seen = keep(shared_keys(keep(repeated_keys(made), "near_duplicates")), "near_duplicates")
+    seen = keys_in_common(made, "near_duplicates")
     nodes = keep(seen.select("node").distinct(), "near_duplicates")
     bits = made.join(nodes, "node", "left_semi").groupBy("node", "band").agg(F.any_value("bits").alias("bits"), F.any_value("n_shingles").alias("size"))
     members = keep(seen.join(bits, ["node", "band"]), "near_duplicates")
