@@ -63,7 +63,8 @@ def _ranges(rows: DataFrame) -> dict[int, tuple[int, int]]:
 def hilbert_blocks(rows: DataFrame, width: int, size: int) -> DataFrame:
     """``rows`` (label, terms, ...) with their ``block``: at most ``size`` neighbours on a Hilbert curve, label by label.
 
-    The curve runs through the dimensions with the widest range.
+    The curve runs through the dimensions with the widest range. The result is
+    kept, as blocks computed again may be cut elsewhere.
     """
     ranges = _ranges(rows)
     sides = sorted(ranges, key=lambda i: ranges[i][0] - ranges[i][1])[:SIDES]
@@ -86,7 +87,7 @@ def hilbert_blocks(rows: DataFrame, width: int, size: int) -> DataFrame:
     placed = rows.mapInArrow(place, f"{fields}, place long")
     parts = max(1, -(-rows.count() // (8 * size)))
     ordered = placed.repartitionByRange(parts, "label", "place", "row").sortWithinPartitions("label", "place", "row")
-    return ordered.mapInArrow(cut, f"{fields}, place long, block long")
+    return keep(ordered.mapInArrow(cut, f"{fields}, place long, block long"), "negatives")
 
 
 class Zones:
@@ -208,7 +209,7 @@ def hard_negatives(vectors: DataFrame, name: str, label: str, is_anchor: str, po
     rows = keep(rows.withColumn("row", F.monotonically_increasing_id()), "negatives")
     n, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("terms")), F.lit(1))).first()
     width = width or 1
-    blocks = keep(hilbert_blocks(rows, width, max(BLOCK, -(-n * width // ZONE_VALUES))), "negatives")
+    blocks = hilbert_blocks(rows, width, max(BLOCK, -(-n * width // ZONE_VALUES)))
     zones = Zones(blocks, width)
 
     anchors = blocks.where("asks").select("row", "name", "label", "terms")
