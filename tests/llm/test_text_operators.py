@@ -108,6 +108,24 @@ def test_slices_of_large_tables_lose_no_link(spark, docs, monkeypatch):
     assert found() == whole
 
 
+def test_keys_count_only_between_nodes_of_similar_size(spark):
+    given = [(1, 100, [7, 8]), (2, 91, [7]), (3, 300, [7, 8]), (4, 50, [9]), (5, 50, [9]), (5, 50, [9])]
+    rows = [(node, 0, size, np.array(keys, np.int64).tobytes()) for node, size, keys in given]
+    found = buckets.keys_in_common(spark.createDataFrame(rows, "node long, band int, size long, keys binary").coalesce(1), 90, "test")
+    assert sorted((r["key"], r["node"]) for r in found.collect()) == [(7, 1), (7, 2), (9, 4), (9, 5)]
+
+
+def test_texts_are_read_once_to_compare_candidates(spark, monkeypatch):
+    calls = Counter()
+    for module, name in ((lines, "_line_texts"), (parity, "_sets_of")):
+        monkeypatch.setattr(module, name, lambda *a, real=getattr(module, name), name=name: calls.update([name]) or real(*a))
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    given = table(spark, [(i, " ".join([*words[:i], "other", *words[i + 1 :]]), None) for i in range(5)])
+    assert {r["component_id"] for r in parity.near_duplicates(given, 1, 90).collect()} == {0}
+    assert sum(r["n_removed"] for r in lines.without_repeated_lines(given).collect()) == 4
+    assert calls == {"_line_texts": 1, "_sets_of": 1}
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bitfilter import bit_filter, may_hold
 from tidemark.llm.buckets import keys_in_common, linked
-from tidemark.llm.flat import mix, shingle_sets, texts, words
+from tidemark.llm.flat import mix, packed_rows, shingle_sets, texts, words
 from tidemark.llm.tables import keep, read
 
 #: Upper set sizes (exclusive) of the bands, each half as large again as the last.
@@ -97,12 +97,12 @@ def sketches(docs: DataFrame, k: int, percent: int) -> DataFrame:
                     if len(rows):
                         bits, keys, ranges = _sketches(sets, ends, bands, percent)
                         yield pa.RecordBatch.from_arrays(
-                            [batch.column(0).take(pa.array(piece.first + rows)), pa.array(n[rows]), pa.array(node[rows]), pa.array(np.full(len(rows), own)), pa.array(bands.astype(np.int32)), pa.array(bits, pa.binary()), pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), pa.array(keys))],
+                            [batch.column(0).take(pa.array(piece.first + rows)), pa.array(n[rows]), pa.array(node[rows]), pa.array(np.full(len(rows), own)), pa.array(bands.astype(np.int32)), pa.array(bits, pa.binary()), packed_rows(keys, ranges)],
                             ["doc_id", "n_shingles", "node", "own", "band", "bits", "keys"],
                         )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(make, f"doc_id {kind}, n_shingles long, node long, own boolean, band int, bits binary, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(make, f"doc_id {kind}, n_shingles long, node long, own boolean, band int, bits binary, keys binary")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
@@ -135,23 +135,20 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     sets share a node, so copies are compared once. No documents give no rows.
     """
     made = keep(sketches(docs, k, percent), "near_duplicates")
-    seen = keys_in_common(made, "near_duplicates")
+    seen = keys_in_common(made.withColumnRenamed("n_shingles", "size"), percent, "near_duplicates")
     nodes = keep(seen.select("node").distinct(), "near_duplicates")
     bits = made.join(nodes, "node", "left_semi").groupBy("node", "band").agg(F.any_value("bits").alias("bits"), F.any_value("n_shingles").alias("size"))
     members = keep(seen.join(bits, ["node", "band"]), "near_duplicates")
 
-    def verify(candidates: DataFrame) -> DataFrame:
-        found = keep(candidates, "near_duplicates")
-        chosen = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = keep(_sets_of(docs, chosen, k), "near_duplicates")
-        both = found.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
+    def verify(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        both = candidates.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
         both = both.withColumn("_same", F.size(F.array_intersect("_a", "_b")))
         return both.where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("a", "b")
 
     def limit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return (a + b) * (100 - percent) // (100 + percent)
+        return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), (a + b) * (100 - percent) // (100 + percent), -1)
 
-    groups = linked(members, limit, verify, "near_duplicates").withColumnRenamed("component", "_group")
+    groups = linked(members, limit, lambda nodes: _sets_of(docs, nodes, k), verify, "near_duplicates").withColumnRenamed("component", "_group")
     rows = made.where("own").select("doc_id", "n_shingles", "node")
     least = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_least")).join(groups, "node", "left")
     least = least.withColumn("_group", F.coalesce("_group", "node"))
