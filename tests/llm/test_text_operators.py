@@ -7,6 +7,7 @@ rows, and columns whose names the operators use themselves.
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import buckets, hmm, idfile, lengths, lines, mixing, packing, parity, quality, toxicity
 from tidemark.llm.tokens import Encoder, tokenizer_file
+from tidemark.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, line string, score double, part int, taken long"
 
@@ -77,6 +79,16 @@ def test_near_duplicates_match_brute_force(docs, rows, k, percent):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in parity.near_duplicates(docs, k, percent).collect()) == expected
 
 
+def test_only_results_stay_in_the_shared_folder(spark, docs):
+    def tables(job):
+        return {x.parent for x in Path(shared_dir(spark).removeprefix("file:"), "tidemark", job).rglob("*.parquet")}
+
+    before = tables("near_duplicates"), tables("lines")
+    parity.near_duplicates(docs)
+    lines.without_repeated_lines(docs)
+    assert (len(tables("near_duplicates") - before[0]), len(tables("lines") - before[1])) == (1, 1)
+
+
 @pytest.mark.parametrize("text", ["two words", "only three words"])
 def test_a_short_document_alone_in_its_partition(spark, text):
     found = parity.near_duplicates(table(spark, [(1, text, None)]).coalesce(1), 5, 80).collect()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.bitfilter import bit_filter, may_hold
 from tidemark.llm.buckets import keys_in_common, linked
 from tidemark.llm.flat import mix, packed_rows, shingle_sets, texts, words
-from tidemark.llm.tables import keep, read
+from tidemark.llm.tables import keep, keep_for_now, keep_result, read
 
 #: Upper set sizes (exclusive) of the bands, each half as large again as the last.
 _BANDS = [2]
@@ -134,11 +134,18 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     without words, or a null text, a document is linked with nothing. Equal
     sets share a node, so copies are compared once. No documents give no rows.
     """
-    made = keep(sketches(docs, k, percent), "near_duplicates")
+    return keep_result(lambda: _near_duplicates(docs, k, percent), "near_duplicates")
+
+
+def _near_duplicates(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``near_duplicates``, read from the tables kept on the way."""
+    made, remove = keep_for_now(sketches(docs, k, percent), "near_duplicates")
     seen = keys_in_common(made.withColumnRenamed("n_shingles", "size"), percent, "near_duplicates")
-    nodes = keep(seen.select("node").distinct(), "near_duplicates")
+    nodes = seen.select("node").distinct()
     bits = made.join(nodes, "node", "left_semi").groupBy("node", "band").agg(F.any_value("bits").alias("bits"), F.any_value("n_shingles").alias("size"))
-    members = keep(seen.join(bits, ["node", "band"]), "near_duplicates")
+    bits = keep(bits, "near_duplicates")
+    rows = keep(made.where("own").select("doc_id", "n_shingles", "node"), "near_duplicates")
+    remove()
 
     def verify(candidates: DataFrame, sets: DataFrame) -> DataFrame:
         both = candidates.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
@@ -148,8 +155,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     def limit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), (a + b) * (100 - percent) // (100 + percent), -1)
 
-    groups = linked(members, limit, lambda nodes: _sets_of(docs, nodes, k), verify, "near_duplicates").withColumnRenamed("component", "_group")
-    rows = made.where("own").select("doc_id", "n_shingles", "node")
+    groups = linked(seen, bits, limit, lambda nodes: _sets_of(docs, nodes, k), verify, "near_duplicates").withColumnRenamed("component", "_group")
     least = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_least")).join(groups, "node", "left")
     least = least.withColumn("_group", F.coalesce("_group", "node"))
     first = least.groupBy("_group").agg(F.min("_least").alias("component_id"))
