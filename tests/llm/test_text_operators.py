@@ -79,6 +79,26 @@ def test_near_duplicates_match_brute_force(docs, rows, k, percent):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in parity.near_duplicates(docs, k, percent).collect()) == expected
 
 
+def keys_of(sets, band, percent):
+    ends = np.cumsum([0, *map(len, sets)])
+    _, keys, at = parity._sketches(np.concatenate([np.sort(x) for x in sets]), ends, np.full(len(sets), band), percent)
+    return [set(keys[a:b].tolist()) for a, b in zip(at, at[1:], strict=False)]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_only_similar_sets_share_keys(percent):
+    rng = np.random.default_rng(9)
+    for band in range(5, len(parity.BANDS[parity.BANDS < 1000])):
+        low, high = parity.BANDS[band - 1], parity.BANDS[band]
+        sets = [rng.integers(0, 1 << 64, rng.integers(low, high), np.uint64) for _ in range(50)]
+        changed = [len(x) * (100 - percent) // (100 + percent) for x in sets]
+        near = [np.append(x[n:], rng.integers(0, 1 << 64, n, np.uint64)) for x, n in zip(sets, changed, strict=True)]
+        keys = keys_of(sets, band, percent)
+        assert all(a & b or not n for a, b, n in zip(keys, keys_of(near, band, percent), changed, strict=True))
+        if low > 150:
+            assert len(set().union(*keys)) == sum(map(len, keys))
+
+
 def test_only_results_stay_in_the_shared_folder(spark, docs):
     def tables(job):
         return {x.parent for x in Path(shared_dir(spark).removeprefix("file:"), "tidemark", job).rglob("*.parquet")}

@@ -35,7 +35,8 @@ def _sketches(h: np.ndarray, at: np.ndarray, band: np.ndarray, percent: int) ->
     """Bit arrays, part keys and the range of keys of each set ``h[at[i]:at[i + 1]]`` in its ``band``."""
     n = np.diff(at)
     differ = 2 * (BANDS[band] - 1) * (100 - percent) // (100 + percent)
-    spare = differ // 6 + 1
+    # The more two sets may differ, the fewer shingles a part has, and the more parts have none.
+    spare = differ * (100 - percent) // 60 + 1
     parts = np.where(differ > 0, differ + 1 + spare, 0)
     width = 1 << np.maximum(6, np.ceil(np.log2(BANDS[band])).astype(np.int64))
     row = np.repeat(np.arange(len(n)), n)
@@ -50,11 +51,12 @@ def _sketches(h: np.ndarray, at: np.ndarray, band: np.ndarray, percent: int) ->
     value = np.bitwise_xor.reduceat(h, first) if len(h) else h
     owner, where = row[first], part[first]
     strong = held > 1
-    weak = parts - np.bincount(owner[strong], minlength=len(n))
-    # Of the parts that a similar pair agrees in, more than ``spare`` - so one with two shingles if at most
-    # ``spare`` parts have fewer. A set with more of them joins on all its parts, empty ones included.
-    whole = (weak > spare) & (parts > 0)
-    use = (strong | whole[owner]) & (parts[owner] > 0)
+    # A similar pair agrees in more than ``spare`` parts - so in one with two shingles if at most ``spare`` parts
+    # have fewer. A set with more of them joins on its parts with one shingle too. Only if more than ``spare``
+    # parts are empty are those keys as well: all sets of a band with the same empty part share one.
+    weak = parts - np.bincount(owner[strong], minlength=len(n)) > spare
+    whole = (parts - np.bincount(owner, minlength=len(n)) > spare) & (parts > 0)
+    use = (strong | weak[owner]) & (parts[owner] > 0)
     owner, where, value = owner[use], where[use], value[use]
     first = np.cumsum(np.where(whole, parts, 0)) - parts
     bare = np.ones(int(parts[whole].sum()), bool)
