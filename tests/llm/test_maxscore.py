@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from tidemark.llm import maxscore
 from tidemark.llm.maxscore import quantised, top_k
 
 
@@ -25,3 +27,17 @@ def test_top_k_matches_all_products(spark):
         expected |= {(int(names[i]), k + 1, int(names[j]), int(score[j])) for k, j in enumerate(order)}
     assert {tuple(r) for r in found} == expected
     assert top_k(quantised(given.where("false"), "embedding"), "vec_id", "true").count() == 0
+
+
+@pytest.mark.parametrize("scale", [1, 1000, 10**6])
+def test_many_queries_are_scored_together(monkeypatch, scale):
+    monkeypatch.setattr(maxscore, "PART", 50)
+    rng = np.random.default_rng(9)
+    lists = rng.integers(-9, 10, (420, 6)) * np.array([1, 1, 2, 5, 9, scale])
+    lists[100:200] = lists[7]
+    rows = rng.permutation(len(lists))
+    query, place, score = maxscore.best(lists[::3], rows[::3], lists, rows, 4)
+    every = lists[::3] @ lists.T
+    for i, own in enumerate(every):
+        expected = [j for j in np.argsort(-own, kind="stable") if j != 3 * i][:4]
+        assert place[query == i].tolist() == expected and score[query == i].tolist() == own[expected].tolist()

@@ -6,7 +6,8 @@ every shard in a task of its own. There, the terms of a query are split by
 their score bounds: those whose bounds together cannot lift a candidate over
 the k-th best score so far are non-essential. The essential lists are traversed
 for all candidates of the shard; the others are only probed for candidates that
-can still compete. The best of each shard are merged.
+can still compete for one of the queries at hand. Many queries are scored at a
+time, as products of matrices. The best of each shard are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tidemark.llm.tables import keep, read
 
 #: Vectors of a shard, and queries of a block.
 SHARD, BLOCK = 8192, 4096
+#: Candidates and queries that are multiplied at a time; their scores fit a processor's cache.
+PART, TOGETHER = 1024, 256
 
 
 def quantised(vectors: DataFrame, vector: str, scale: int = 64) -> DataFrame:
@@ -41,40 +44,41 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def best(query: np.ndarray, lists: np.ndarray, names: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, own: int) -> np.ndarray:
-    """Places of the ``k`` best rows of ``lists`` for one query, ties to the smaller name; ``own`` (if not -1) is left out.
+def best(asks: np.ndarray, own: np.ndarray, lists: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of ``lists`` for each of ``asks``, ties to the earlier one: query, place in ``lists``, score.
 
-    ``low`` and ``high`` are each term's least and greatest value.
+    ``own`` and ``rows`` number queries and candidates alike; a query is no
+    candidate of its own.
     """
-    ends = np.stack([query * low, query * high])
-    least, spread = ends.min(0), ends.max(0) - ends.min(0)
-    start = lists[: 8 * k] @ query
-    if own >= 0:
-        start[own : own + 1] = least.sum() - 1
-    bar = np.partition(start, -k)[-k] if len(start) > k else least.sum() - 1
-    order = np.argsort(spread)
-    # Scores are counted from the least that the terms allow, so that no term lowers one.
-    within = np.cumsum(spread[order]) < bar - least.sum()
-    essential, others = order[~within], order[within][::-1]
-    # A term of weight 0 stands for a list that is not traversed; the lists themselves are not copied.
-    traversed = np.zeros_like(query)
-    traversed[essential] = query[essential]
-    score = lists @ traversed + least[others].sum()
-    room = spread[others].sum()
-    rows = np.flatnonzero(score + room >= bar)
-    score = score[rows]
-    for lo in range(0, len(others), 8):
-        terms = others[lo : lo + 8]
-        score = score + lists[np.ix_(rows, terms)] @ query[terms] - least[terms].sum()
-        room -= spread[terms].sum()
-        going = score + room >= bar
-        rows, score = rows[going], score[going]
-    going = rows != own
-    rows, score = rows[going], score[going]
-    if len(rows) > k:
-        kth = np.partition(score, -k)[-k]
-        rows, score = rows[score >= kth], score[score >= kth]
-    return rows[np.lexsort((names[rows], -score))[:k]]
+    ends = asks * lists.min(0), asks * lists.max(0)
+    least, most = np.minimum(*ends), np.maximum(*ends)
+    lowest = least.sum(1)
+    order = np.argsort(most - least, axis=1)
+    reach = np.cumsum(np.take_along_axis(most - least, order, 1), axis=1)
+    bar = lowest - 1
+    query, place, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, asks.dtype)
+    for lo in range(0, len(lists), PART):
+        part = lists[lo : lo + PART]
+        others = np.zeros(asks.shape, bool)
+        np.put_along_axis(others, order, reach <= (bar - lowest)[:, None], 1)
+        # A term of weight 0 stands for a list that is not traversed; the lists themselves are not copied.
+        essential = np.where(others, 0, asks)
+        found = part @ essential.T
+        going = np.flatnonzero((found > bar - np.where(others, most, 0).sum(1)).any(1))
+        found = found[going] + part[going] @ (asks - essential).T
+        near = found > bar
+        if not lo and len(found) > k + 1:  # one more, as the query itself may be among them
+            near = found >= np.partition(found, -k - 1, axis=0)[-k - 1]
+        i, j = np.nonzero(near)
+        other = rows[lo + going[i]] != own[j]
+        i, j = i[other], j[other]
+        query, place, score = np.append(query, j), np.append(place, lo + going[i]), np.append(score, found[i, j])
+        first = np.lexsort((place, -score, query))
+        rank = np.arange(len(first)) - np.searchsorted(query[first], query[first])
+        first, rank = first[rank < k], rank[rank < k]
+        query, place, score = query[first], place[first], score[first]
+        bar[query[rank == k - 1]] = score[rank == k - 1]
+    return query, place, score
 
 
 def top_k(vectors: DataFrame, name: str, is_query: str, k: int = 20) -> DataFrame:
@@ -95,17 +99,18 @@ def top_k(vectors: DataFrame, name: str, is_query: str, k: int = 20) -> DataFram
     given = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
-        found: list[tuple] = []
+        found = [np.zeros((4, 0), np.int64)]
         if len(asked) and len(given):
+            given = given.sort_by("name")
             asks, lists = _matrix(asked.column("terms"), width), _matrix(given.column("terms"), width)
-            names, places = given.column("name").to_numpy(), {x: i for i, x in enumerate(given.column("row").to_pylist())}
-            if width * max(1, abs(asks).max(initial=0)) * max(1, abs(lists).max(initial=0)) < 2**52:  # then doubles are exact, and faster
-                asks, lists = asks.astype(float), lists.astype(float)
-            low, high = lists.min(0), lists.max(0)
-            for row, query_id, query in zip(asked.column("row").to_pylist(), asked.column("name").to_pylist(), asks, strict=True):
-                top = best(query, lists, names, low, high, k, places.get(row, -1))
-                found += [(row, query_id, int(names[i]), int(s)) for i, s in zip(top.tolist(), (lists[top] @ query).tolist(), strict=True)]
-        return pa.table({c: pa.array([x[i] for x in found], pa.int64()) for i, c in enumerate(("row", "query_id", "name", "score"))})
+            (own, query_id), (row, names) = ([x.column(c).to_numpy() for c in ("row", "name")] for x in (asked, given))
+            bound = 4 * width * max(1, abs(asks).max(initial=0)) * max(1, abs(lists).max(initial=0))
+            if bound < 2**53:  # then floating-point numbers are exact, and faster
+                asks, lists = (x.astype(np.float32 if bound < 2**24 else float) for x in (asks, lists))
+            for lo in range(0, len(asks), TOGETHER):
+                query, place, score = best(asks[lo : lo + TOGETHER], own[lo : lo + TOGETHER], lists, row, k)
+                found.append(np.stack([own[lo + query], query_id[lo + query], names[place], score.astype(np.int64)]))
+        return pa.table(dict(zip(("row", "query_id", "name", "score"), np.concatenate(found, axis=1), strict=True)))
 
     each = asked.groupBy("block", "shard").cogroup(given.groupBy("block", "shard"))
     found = each.applyInArrow(search, "row long, query_id long, name long, score long")
