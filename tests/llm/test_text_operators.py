@@ -10,10 +10,12 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import buckets, hmm, idfile, lengths, lines, mixing, packing, parity, quality, toxicity
+from tidemark.llm.tables import keep
 from tidemark.llm.tokens import Encoder, tokenizer_file
 from tidemark.session import shared_dir
 
@@ -109,6 +111,15 @@ def test_only_results_stay_in_the_shared_folder(spark, docs):
     assert (len(tables("near_duplicates") - before[0]), len(tables("lines") - before[1])) == (1, 1)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 3000, numPartitions=1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    assert keep(texts.mapInArrow(size, "size long"), "batches").agg(F.max("size")).first()[0] < 5 << 20
+
+
 @pytest.mark.parametrize("text", ["two words", "only three words"])
 def test_a_short_document_alone_in_its_partition(spark, text):
     found = parity.near_duplicates(table(spark, [(1, text, None)]).coalesce(1), 5, 80).collect()
